@@ -75,10 +75,18 @@ def scan_csv_checked(spark: SparkSession, path: str, schema: StructType | None =
     return scan_csv(spark, path, schema, na_values)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV folder (no index column; null as an empty field)."""
+# Stands for a quoted empty field while reading, so '' and null stay apart after a round trip.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
+def write_csv_folder(df: DataFrame, path: str) -> None:
+    """Write a headed CSV folder at a new ``path`` (fails if it exists).
+
+    Null is written as an empty field and the empty string as ``""``; outer spaces, quotes,
+    commas and non-ASCII text are kept.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -86,12 +94,47 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with its schema (no token removal)."""
-    return (
+def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by :func:`write_csv_folder` back with its schema (no token removal)."""
+    df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Replace the CSV report at ``path``: write a new version folder and make it current.
+
+    Versions live in ``{path}/v={id}``; a manifest records the current one. Readers of
+    :func:`read_csv` always see one whole version, and nothing already written is deleted.
+    Returns the version folder.
+    """
+    from orderlens.plans.warehouse import Warehouse, new_run_id
+
+    wh = Warehouse(df.sparkSession, path)
+    run_id = new_run_id()
+    folder = f"{path.rstrip('/')}/v={run_id}"
+    write_csv_folder(df, folder)
+    wh.commit(run_id, {"csv": folder})
+    return folder
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the current version written by :func:`write_csv`."""
+    from orderlens.plans.warehouse import OutputMissing, Warehouse
+
+    entry = Warehouse(spark, path).current().get("csv")
+    if entry is None:
+        raise OutputMissing(f"File not found: {path}")
+    return read_csv_folder(spark, entry[1], schema)
