@@ -37,12 +37,14 @@ def median_from_weights(weights: DataFrame, group: str, value: str, weight: str
     """
     g, v, w = F.col(group), F.col(value), F.col(weight)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = weights.groupBy(group).agg(
-        F.sum(w).alias("_n"),
-        F.percentile_approx(v, probs, accuracy).alias("_cuts"),
-    )
+    # With a single bucket there is nothing to cut; every value goes to bucket 0.
+    if probs:
+        cut_points = F.percentile_approx(v, probs, accuracy)
+    else:
+        cut_points = F.array().cast(f"array<{weights.schema[value].dataType.simpleString()}>")
+    cuts = weights.groupBy(group).agg(F.sum(w).alias("_n"), cut_points.alias("_cuts"))
     bucketed = weights.join(cuts, group).withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+        "_bucket", F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(value))), F.lit(0))
     )
     # Small table: one row per (group, bucket).
     bucket_sizes = bucketed.groupBy(group, "_bucket").agg(F.sum(w).alias("_bucket_weight"), F.first("_n").alias("_n"))
