@@ -27,7 +27,10 @@ def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``customers`` has one row per id, so every order appears exactly once. Only the orders'
     key column survives. The cleaned customer table grows with the data, so no broadcast is
-    forced; adaptive execution splits skewed keys (the anonymous orders, large accounts).
+    forced. Anonymous orders (null id) all hash to one partition, and a large account fills
+    another; adaptive execution's skew-join handling splits such an oversized partition on the
+    order side and repeats the matching customer rows, so no task takes a whole hot key. A
+    separate join for the null ids would instead plan the order cleaning twice.
     """
     c = customers.select(
         F.col("customer_id").alias("_c_customer_id"),

@@ -63,12 +63,14 @@ def active_customers(completed: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     )
 
 
-def last_purchase(completed: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+def last_purchase(completed: DataFrame, days: int = CHURN_DAYS, cutoff=None) -> DataFrame:
     """Per non-null customer id: whether the customer is active (latest order on or after the cutoff).
 
-    Equivalent to membership in :func:`active_customers`, computed with one aggregate.
+    Equivalent to membership in :func:`active_customers`, computed with one aggregate. The
+    cutoff defaults to the one of ``completed`` itself.
     """
-    cutoff = churn_cutoff(completed, days)
+    if cutoff is None:
+        cutoff = churn_cutoff(completed, days)
     return (
         completed.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -98,7 +100,16 @@ def top_customers(completed: DataFrame, k: int = 10, days: int = CHURN_DAYS) ->
     """
     spend = customer_spend(completed).where(F.col("customer_id").isNotNull())
     top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    flagged = flag_churn(top, completed, days)
+    # Last purchases are needed for the k winners only; the k ids are broadcast to narrow the
+    # orders before that aggregate, while the cutoff still comes from all completed orders.
+    winners = F.broadcast(top.select(F.col("customer_id").alias("_w_customer_id")))
+    theirs = completed.join(winners, completed["customer_id"] == winners["_w_customer_id"], "left_semi")
+    active = last_purchase(theirs, days, cutoff=churn_cutoff(completed, days)).withColumnRenamed(
+        "customer_id", "_a_customer_id"
+    )
+    flagged = top.join(active, top["customer_id"] == active["_a_customer_id"], "left").withColumn(
+        "churned", ~F.coalesce(F.col("_active"), F.lit(False))
+    )
     return flagged.select("customer_id", "name", "region", "total_spend", "churned").orderBy(
         F.col("total_spend").desc(), F.col("customer_id").asc()
     )
