@@ -123,6 +123,24 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned table and column: rows before and after cleaning and the nulls left, computed
+    without writing the cleaned tables (the cleaning run reports the same from its written copy)."""
+    raw_customers, raw_orders = customer_records(spark, data_dir), order_records(spark, data_dir)
+    return quality.cleaning_report([
+        ("customers", raw_customers, cleaning.clean_customers(raw_customers)),
+        ("orders", raw_orders, cleaning.clean_orders(raw_orders)),
+    ])
+
+
+def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: cleaned orders with no customer name after the customer join, and enriched rows
+    with no matching product, computed without writing the reports."""
+    with_customers = orders_with_customers(spark, data_dir)
+    enriched = joins.attach_products(with_customers, products(spark, data_dir))
+    return joins.merge_report(with_customers, enriched)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------------------------

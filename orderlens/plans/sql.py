@@ -337,6 +337,10 @@ UNION ALL SELECT 'regional_analysis', CAST(count(*) AS BIGINT) FROM regional"""
 
 UPSERT_CUSTOMERS_SQL = CLEAN_CUSTOMERS_SQL
 
+# The lazy reports return what the writing runs report.
+CLEANING_REPORT_SQL = CLEANING_RUN_SQL
+MERGE_REPORT_SQL = ANALYSIS_RUN_SQL
+
 # Dashboard feed --------------------------------------------------------------------------------
 
 

@@ -24,6 +24,8 @@ CASES = [
     ("unparsed_signup_dates", jobs.unparsed_signup_dates, sql.UNPARSED_SIGNUP_DATES_SQL),
     ("product_median_amounts", jobs.product_median_amounts, sql.PRODUCT_MEDIAN_AMOUNTS_SQL),
     ("raw_null_profile", jobs.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
+    ("cleaning_report", jobs.cleaning_report, sql.CLEANING_REPORT_SQL),
+    ("merge_report", jobs.merge_report, sql.MERGE_REPORT_SQL),
     ("orders_with_customers", jobs.orders_with_customers, sql.ORDERS_WITH_CUSTOMERS_SQL),
     ("orders_with_products", jobs.orders_with_products, sql.ORDERS_WITH_PRODUCTS_SQL),
     ("enrich_orders", jobs.enrich_orders, sql.ENRICH_ORDERS_SQL),
