@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from orderlens.functions.text import MISSING_TOKENS
 
@@ -27,22 +27,49 @@ class CsvFileEmpty(ValueError):
     """The CSV path exists but holds no header line."""
 
 
+def infer_text_types(df: DataFrame) -> dict:
+    """A Spark type name per string column of ``df``, by the rule of upload schema inference.
+
+    One aggregate counts, per column, the non-null values that fail each type's pattern; a
+    column takes the first type (bigint, double, date, boolean) that every value fits, else
+    string. The result has one entry per column, whatever the row count.
+    """
+    from orderlens.sources.uploads import INFER_ORDER
+
+    aggs = [F.count(F.col(c)).alias(f"{i}_n") for i, c in enumerate(df.columns)]
+    for i, c in enumerate(df.columns):
+        for name, pattern in INFER_ORDER:
+            aggs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(pattern)).alias(f"{i}_{name}"))
+    stats = df.agg(*aggs).first()
+    types = {}
+    for i, c in enumerate(df.columns):
+        fits = [name for name, _ in INFER_ORDER if stats[f"{i}_n"] > 0 and stats[f"{i}_{name}"] == 0]
+        types[c] = fits[0] if fits else "string"
+    return types
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              na_values=MISSING_TOKENS) -> DataFrame:
     """Read a headed CSV folder or file.
 
-    Every field is first read as text; fields equal to a missing-value token become null, then
-    each column is cast with ``try_cast`` to the schema's type (bad text becomes null). Without a
-    schema, Spark infers the types after token removal is not possible, so columns are inferred
-    from the text with ``inferSchema``.
+    Every field is first read as text and fields equal to a missing-value token become null.
+    With a schema, each column is then cast with ``try_cast`` to its type (bad text becomes
+    null). Without one, each column's type is inferred from its remaining values with
+    :func:`infer_text_types` (one extra pass over the file) and applied the same way.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false")
-    if schema is None:
-        return reader.option("inferSchema", "true").option("nullValue", "").csv(path)
-    text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-    raw = reader.schema(text_schema).csv(path)
     tokens = list(na_values)
+    if schema is None:
+        raw = reader.csv(path)
+        text = raw.select(*[(F.when(~F.col(c).isin(*tokens), F.col(c)) if tokens else F.col(c)).alias(c)
+                            for c in raw.columns])
+        types = infer_text_types(text)
+        schema = StructType([StructField(c, _parse_type(types[c]), True) for c in raw.columns])
+        source = text
+    else:
+        text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+        source = reader.schema(text_schema).csv(path)
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
@@ -55,7 +82,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
             else:
                 c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    return source.select(*cols)
+
+
+_TYPES = {"bigint": LongType(), "double": DoubleType(), "date": DateType(), "boolean": BooleanType(),
+          "string": StringType()}
+
+
+def _parse_type(name: str):
+    return _TYPES[name]
 
 
 def scan_csv_checked(spark: SparkSession, path: str, schema: StructType | None = None,

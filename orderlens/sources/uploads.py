@@ -160,7 +160,8 @@ def check_upload_files(lines: DataFrame, files: list[str] | None = None) -> Data
     return out
 
 
-_INFER_ORDER = (
+# Types tried in order when inferring a column's type from text, with the pattern every value must match.
+INFER_ORDER = (
     ("bigint", WHOLE_NUMBER),
     ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
     ("date", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
@@ -184,11 +185,11 @@ def infer_upload_schemas(lines: DataFrame) -> DataFrame:
     ).select("kind", (F.col("pos") + 1).alias("position"), "col.column_name", "col.value")
     cells = cells.withColumn("value", F.when(~F.col("value").isin(*MISSING_TOKENS), F.col("value")))
     aggs = [F.count("value").alias("non_null"), F.min("position").alias("position")]
-    for name, pattern in _INFER_ORDER:
+    for name, pattern in INFER_ORDER:
         aggs.append(F.count_if(F.col("value").isNotNull() & ~F.col("value").rlike(pattern)).alias(f"_not_{name}"))
     stats = cells.groupBy("kind", "column_name").agg(*aggs)
     inferred = F.lit("string")
-    for name, _ in reversed(_INFER_ORDER):
+    for name, _ in reversed(INFER_ORDER):
         inferred = F.when((F.col("non_null") > 0) & (F.col(f"_not_{name}") == 0), F.lit(name)).otherwise(inferred)
     return stats.select("kind", "position", "column_name", inferred.alias("inferred_type"),
                         F.col("non_null").cast("long").alias("non_null_count"))
