@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.plans import jobs
+from orderlens.operators import cleaning
+from orderlens.plans import jobs, runs
 from orderlens.plans.warehouse import Warehouse, default_root, new_run_id
 from orderlens.sources import csv_io, json_export, uploads
 from orderlens.sources.tables import load_table
@@ -69,11 +70,19 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each report as a JSON-lines folder of string-valued records; return them all."""
+    """Write each report as a JSON-lines folder of string-valued records; return them all.
+
+    The four reports share one enriched order table: orders joined to customers are
+    checkpointed once to the shared folder (see :func:`orderlens.plans.runs.build_reports`),
+    so the cleaning and the customer join run once rather than once per report.
+    """
     base = f"{default_root(spark, data_dir)}/exports/json/run={new_run_id()}"
+    customers_clean = cleaning.clean_customers(load_table(spark, data_dir, "customer_records"))
+    orders_clean = cleaning.clean_orders(load_table(spark, data_dir, "order_records"))
+    _, frames = runs.build_reports(customers_clean, orders_clean, load_table(spark, data_dir, "products"))
     parts = []
-    for name, job in REPORT_JOBS.items():
+    for name in REPORT_JOBS:
         path = f"{base}/{name}"
-        json_export.write_json_records(job(spark, data_dir), path)
+        json_export.write_json_records(frames[name], path)
         parts.append(spark.read.text(path).select(F.lit(name).alias("report"), F.col("value").alias("row_json")))
     return reduce(DataFrame.unionByName, parts)
