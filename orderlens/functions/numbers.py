@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import strip_space
+from orderlens.functions.text import WHITE_SPACE_CLASS
 
-# A plain decimal with optional sign and optional exponent ('1e3', '-25.00', '.5', '5.').
-STRICT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal with optional sign and optional exponent ('1e3', '-25.00', '.5', '5.') inside
+# optional outer Unicode white space; group 1 is the number.
+STRICT_NUMBER_IN_SPACE = (
+    f"^{WHITE_SPACE_CLASS}*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE_CLASS}*$"
+)
 # What the lenient reader accepts once everything but digits, '.' and '-' is removed.
 LOOSE_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -19,10 +22,15 @@ def _col(c):
 
 
 def parse_strict_number(c) -> Column:
-    """Parse plain decimal text (outer white space aside); anything else, NaN and infinity included, is null."""
-    text = strip_space(_col(c))
-    value = F.when(text.rlike(STRICT_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """Parse plain decimal text (outer white space aside); anything else, NaN and infinity included, is null.
+
+    One anchored regular expression both checks the text and captures the number, so each row
+    is scanned once; text that does not match yields '' and casts to null. The pattern admits no
+    NaN or infinity spelling, so only an overflowing exponent ('1e999') can give an infinity, and
+    ``nullif`` evaluates its argument once.
+    """
+    value = F.regexp_extract(_col(c), STRICT_NUMBER_IN_SPACE, 1).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_loose_number(c) -> Column:

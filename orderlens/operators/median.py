@@ -64,9 +64,12 @@ def median_from_weights(weights: DataFrame, group: str, value: str, weight: str
     def holds(rank):
         return (F.col("_before") < rank) & (rank <= end)
 
-    targets = offsets.where(holds(lo_rank) | holds(hi_rank)).select(group, "_bucket", "_before", "_n")
+    # Both branches of ``bucketed`` read the same columns (the group size ``_n`` included), so
+    # they plan identical aggregates below them and the full-data value-weight shuffle and the
+    # sketch run once and are reused, instead of once per branch.
+    targets = offsets.where(holds(lo_rank) | holds(hi_rank)).select(group, "_bucket", "_before")
     ranked = (
-        bucketed.select(group, "_bucket", value, weight)
+        bucketed.select(group, "_bucket", value, weight, "_n")
         .join(targets, [group, "_bucket"])
         .withColumn(
             "_upto",
