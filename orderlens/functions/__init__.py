@@ -2,6 +2,7 @@
 
 from orderlens.functions.dates import month_label_day, parse_day_first_of, parse_iso_day, parse_order_day, year_month
 from orderlens.functions.numbers import (
+    money_partial,
     money_sum,
     parse_loose_number,
     parse_strict_number,
@@ -21,6 +22,7 @@ __all__ = [
     "MISSING_TOKENS",
     "fill_blank",
     "is_valid_email",
+    "money_partial",
     "money_sum",
     "month_label_day",
     "normalize_status",

@@ -43,6 +43,15 @@ def parse_loose_number(c) -> Column:
     return F.coalesce(value, F.lit(0.0)) + F.lit(0.0)
 
 
+def money_partial(c) -> Column:
+    """Exact decimal sum of the non-null values (null when there are none), for summing again.
+
+    Reports that pre-aggregate per customer keep these partials as decimals and finish with
+    :func:`money_sum`, so the result equals one direct sum over the order lines.
+    """
+    return F.sum(_col(c).cast(MONEY_TYPE))
+
+
 def money_sum(c) -> Column:
     """Sum of the non-null values as an exact decimal, returned as double; 0 when there are none."""
     return F.coalesce(F.sum(_col(c).cast(MONEY_TYPE)), F.lit(0)).cast("double")

@@ -65,6 +65,29 @@ def completed_orders(enriched: DataFrame, status: str = "completed") -> DataFram
     return enriched.where(F.col("status") == F.lit(status))
 
 
+def completed_order_lines(orders_clean: DataFrame, products: DataFrame, status: str = "completed") -> DataFrame:
+    """Completed orders with product details but no customer columns.
+
+    The customer join keeps every order exactly once (the cleaned customer table has one row
+    per id), so a report that reads no customer column gives the same result from these lines
+    without that join. Reports by customer or region aggregate the lines per customer first and
+    join only those per-customer rows (:func:`attach_customer_fields`), so the order lines are
+    never shuffled for the customer join; hot keys are combined map-side instead.
+    """
+    return completed_orders(attach_products(orders_clean, products), status)
+
+
+def attach_customer_fields(rows: DataFrame, customers: DataFrame, fields=("name", "region")) -> DataFrame:
+    """Left-join rows keyed by customer_id (null matching null) to the cleaned customers' ``fields``.
+
+    Used on per-customer aggregates, which are no larger than the customer table; each row
+    matches at most one customer.
+    """
+    c = customers.select(F.col("customer_id").alias("_c_customer_id"), *fields)
+    joined = rows.join(c, rows["customer_id"].eqNullSafe(c["_c_customer_id"]), "left")
+    return joined.drop("_c_customer_id")
+
+
 def unmatched_orders(orders_with_customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders (any status) that match no customer (null name) or no product, with both flags.
 
@@ -83,8 +106,16 @@ def unmatched_orders(orders_with_customers: DataFrame, products: DataFrame) -> D
     return flagged.where(F.col("no_customer") | F.col("no_product"))
 
 
-def merge_report(orders_with_customers: DataFrame, enriched: DataFrame) -> DataFrame:
-    """One row: orders with no customer name (before the product join) and enriched rows with no product."""
-    no_customer = orders_with_customers.agg(F.count_if(F.col("name").isNull()).alias("no_customer"))
-    no_product = enriched.agg(F.count_if(F.col("product_id").isNull()).alias("no_product"))
+def merge_report(orders_clean: DataFrame, customers_clean: DataFrame, products: DataFrame) -> DataFrame:
+    """One row: orders with no customer name after the customer join, and enriched rows with no product.
+
+    Orders are counted per customer id first and only those counts meet the customer table,
+    so the order lines are not shuffled for the customer join. Each order that matches no
+    product gives exactly one enriched row, so the product count needs no customer columns.
+    """
+    per_customer = orders_clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    no_customer = attach_customer_fields(per_customer, customers_clean, ("name",)).agg(
+        F.coalesce(F.sum(F.when(F.col("name").isNull(), F.col("_orders"))), F.lit(0)).cast("long").alias("no_customer")
+    )
+    no_product = attach_products(orders_clean, products).agg(F.count_if(F.col("product_id").isNull()).alias("no_product"))
     return no_customer.select("no_customer", no_product.select("no_product").scalar().alias("no_product"))

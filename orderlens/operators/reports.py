@@ -1,16 +1,23 @@
 """The sales reports over completed orders, and the churn logic behind the top-customer report.
 
-Every revenue figure is an exact decimal sum (``money_sum``), so totals agree across reports
-and do not change with partitioning. All aggregates are hash aggregates with a map-side partial
-step, so hot keys (a popular product, anonymous buyers, large accounts) are combined before
-the shuffle.
+Reports read completed order *lines*: cleaned orders with product details
+(:func:`orderlens.operators.joins.completed_order_lines`). Reports by customer or region
+aggregate the lines per customer id first and join only those per-customer rows to the cleaned
+customers, so the order lines are never shuffled for a customer join. Passing the fully
+enriched table instead gives the same results.
+
+Every revenue figure is an exact decimal sum (``money_sum``, with ``money_partial`` for
+per-customer partials), so totals agree across reports and do not change with partitioning.
+All aggregates are hash aggregates with a map-side partial step, so hot keys (a popular
+product, anonymous buyers, large accounts) are combined before the shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
-from orderlens.functions.numbers import money_sum, round_half_even
+from orderlens.functions.numbers import money_partial, money_sum, round_half_even
+from orderlens.operators.joins import attach_customer_fields
 
 CHURN_DAYS = 90
 
@@ -33,9 +40,14 @@ def monthly_revenue(completed: DataFrame) -> DataFrame:
     )
 
 
-def customer_spend(completed: DataFrame) -> DataFrame:
-    """Spend per (customer_id, name, region); null keys group together."""
-    return completed.groupBy("customer_id", "name", "region").agg(money_sum("amount").alias("total_spend"))
+def customer_spend(lines: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Spend per (customer_id, name, region); null keys group together.
+
+    A customer id names at most one cleaned customer, so the spend is summed per id and the
+    name and region are attached to the per-customer rows afterwards.
+    """
+    spend = lines.groupBy("customer_id").agg(money_sum("amount").alias("total_spend"))
+    return attach_customer_fields(spend, customers_clean).select("customer_id", "name", "region", "total_spend")
 
 
 def latest_order_date(completed: DataFrame) -> DataFrame:
@@ -92,29 +104,41 @@ def churn_flags(customers_clean: DataFrame, completed: DataFrame, days: int = CH
     return flag_churn(known, completed, days).select("customer_id", "churned")
 
 
-def top_customers(completed: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
-    """The ``k`` biggest spenders (ties to the smaller id), flagged churned, by spend descending.
+def top_spenders(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
+    """The ``k`` biggest spenders with their completed order count and churn flag.
 
-    The anonymous (null id) group is dropped before ranking. ``orderBy().limit()`` is planned as
-    a top-k (``TakeOrderedAndProject``): each partition keeps only its own k best rows.
+    One aggregate per known customer id gives spend, order count and last order day together;
+    ``orderBy().limit()`` is planned as a top-k (``TakeOrderedAndProject``), each partition
+    keeping only its own k best rows. Only the k winners (broadcast, k rows) meet the customer
+    table for name and region. The churn cutoff comes from all completed lines.
     """
-    spend = customer_spend(completed).where(F.col("customer_id").isNotNull())
-    top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    # Last purchases are needed for the k winners only; the k ids are broadcast to narrow the
-    # orders before that aggregate, while the cutoff still comes from all completed orders.
-    winners = F.broadcast(top.select(F.col("customer_id").alias("_w_customer_id")))
-    theirs = completed.join(winners, completed["customer_id"] == winners["_w_customer_id"], "left_semi")
-    active = last_purchase(theirs, days, cutoff=churn_cutoff(completed, days)).withColumnRenamed(
-        "customer_id", "_a_customer_id"
-    )
-    flagged = top.join(active, top["customer_id"] == active["_a_customer_id"], "left").withColumn(
-        "churned", ~F.coalesce(F.col("_active"), F.lit(False))
+    per_customer = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            money_sum("amount").alias("total_spend"),
+            F.count("order_id").alias("order_count"),
+            F.max("order_date").alias("_last"),
+        )
     )
-    return flagged.select("customer_id", "name", "region", "total_spend", "churned").orderBy(
-        F.col("total_spend").desc(), F.col("customer_id").asc()
+    top = per_customer.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
+    named = attach_customer_fields(F.broadcast(top), customers_clean)
+    return named.select(
+        "customer_id", "name", "region", "total_spend", "order_count",
+        (~F.coalesce(F.col("_last") >= churn_cutoff(lines, days), F.lit(False))).alias("churned"),
     )
 
 
+def top_customers(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
+    """The ``k`` biggest spenders (ties to the smaller id), flagged churned, by spend descending.
+
+    The anonymous (null id) group is left out of the ranking.
+    """
+    return top_spenders(lines, customers_clean, k, days).select(
+        "customer_id", "name", "region", "total_spend", "churned"
+    ).orderBy(F.col("total_spend").desc(), F.col("customer_id").asc())
+
+
 def category_performance(completed: DataFrame) -> DataFrame:
     """Per category (null included): revenue, mean order value, count of non-null order ids."""
     return (
@@ -133,18 +157,25 @@ def customers_per_region(customers_clean: DataFrame) -> DataFrame:
     return customers_clean.groupBy("region").agg(F.count_distinct("customer_id").alias("num_customers"))
 
 
-def region_totals(completed: DataFrame) -> DataFrame:
-    """Per region (null = no matching customer): non-null order ids and revenue."""
-    return completed.groupBy("region").agg(
-        F.count("order_id").alias("num_orders"),
-        money_sum("amount").alias("total_revenue"),
+def region_totals(lines: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Per region (null = no matching customer): non-null order ids and revenue.
+
+    Lines are combined per customer id (exact decimal partials) before the customer join.
+    """
+    per_customer = lines.groupBy("customer_id").agg(
+        F.count("order_id").alias("_orders"),
+        money_partial("amount").alias("_revenue"),
+    )
+    return attach_customer_fields(per_customer, customers_clean, ("region",)).groupBy("region").agg(
+        F.sum("_orders").alias("num_orders"),
+        money_sum("_revenue").alias("total_revenue"),
     )
 
 
-def regional_analysis(customers_clean: DataFrame, completed: DataFrame) -> DataFrame:
+def regional_analysis(customers_clean: DataFrame, lines: DataFrame) -> DataFrame:
     """Customers, orders, revenue and rounded revenue per customer for every customer region."""
     counts = customers_per_region(customers_clean)
-    totals = region_totals(completed).withColumnRenamed("region", "_t_region")
+    totals = region_totals(lines, customers_clean).withColumnRenamed("region", "_t_region")
     joined = counts.join(totals, counts["region"] == totals["_t_region"], "left")
     return joined.select(
         "region",
@@ -165,16 +196,23 @@ def monthly_category_revenue(completed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_region_revenue(completed: DataFrame) -> DataFrame:
-    """Revenue, orders and distinct buying customers per (month, region) over dated completed orders."""
-    return (
-        completed.where(F.col("order_year_month").isNotNull())
-        .groupBy("order_year_month", "region")
-        .agg(
-            money_sum("amount").alias("total_revenue"),
-            F.count("order_id").alias("num_orders"),
-            F.count_distinct("customer_id").alias("num_customers"),
-        )
+def monthly_region_revenue(lines: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """Revenue, orders and distinct buying customers per (month, region) over dated completed orders.
+
+    Lines are combined per (month, customer id) before the customer join; each such row is one
+    buying customer of that month.
+    """
+    per_customer = (
+        lines.where(F.col("order_year_month").isNotNull())
+        .groupBy("order_year_month", "customer_id")
+        .agg(F.count("order_id").alias("_orders"), money_partial("amount").alias("_revenue"))
+    )
+    return attach_customer_fields(per_customer, customers_clean, ("region",)).groupBy(
+        "order_year_month", "region"
+    ).agg(
+        money_sum("_revenue").alias("total_revenue"),
+        F.sum("_orders").alias("num_orders"),
+        F.count("customer_id").alias("num_customers"),
     )
 
 
@@ -188,19 +226,22 @@ def churn_by_region(customers_clean: DataFrame, completed: DataFrame, days: int
     ).withColumn("churn_rate", F.col("churned") / F.col("customers"))
 
 
-def revenue_reconciliation(completed: DataFrame, customers_clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def revenue_reconciliation(lines: DataFrame, customers_clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """One row comparing completed revenue with the monthly, category and regional totals.
 
     All sums are exact decimals, so the balance check is exact up to the double conversion.
+    Unmatched-customer revenue is the region totals' null-region row.
     """
-    parts = completed.agg(
+    parts = lines.agg(
         money_sum("amount").alias("completed_revenue"),
         money_sum(F.when(F.col("order_year_month").isNull(), F.col("amount"))).alias("undated_revenue"),
-        money_sum(F.when(F.col("region").isNull(), F.col("amount"))).alias("unmatched_customer_revenue"),
     )
-    monthly = monthly_revenue(completed).agg(F.sum("total_revenue").alias("v")).scalar()
-    category = category_performance(completed).agg(F.sum("total_revenue").alias("v")).scalar()
-    regional = regional_analysis(customers_clean, completed).agg(F.sum("total_revenue").alias("v")).scalar()
+    unmatched = region_totals(lines, customers_clean).where(F.col("region").isNull()).agg(
+        F.sum("total_revenue").alias("v")
+    ).scalar()
+    monthly = monthly_revenue(lines).agg(F.sum("total_revenue").alias("v")).scalar()
+    category = category_performance(lines).agg(F.sum("total_revenue").alias("v")).scalar()
+    regional = regional_analysis(customers_clean, lines).agg(F.sum("total_revenue").alias("v")).scalar()
 
     def close(a, b):
         return F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
@@ -211,7 +252,7 @@ def revenue_reconciliation(completed: DataFrame, customers_clean: DataFrame, tol
         "undated_revenue",
         F.coalesce(category, F.lit(0.0)).alias("category_total"),
         F.coalesce(regional, F.lit(0.0)).alias("regional_total"),
-        "unmatched_customer_revenue",
+        F.coalesce(unmatched, F.lit(0.0)).alias("unmatched_customer_revenue"),
     )
     return out.withColumn(
         "balanced",

@@ -72,13 +72,12 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each report as a JSON-lines folder of string-valued records; return them all.
 
-    The four reports share one enriched order table: orders joined to customers are
-    checkpointed once to the shared folder (see :func:`orderlens.plans.runs.build_reports`),
-    so the cleaning and the customer join run once rather than once per report.
+    The four reports share the cleaned tables: cleaned customers and orders are checkpointed
+    once to the shared folder, so the cleaning runs once rather than once per report.
     """
     base = f"{default_root(spark, data_dir)}/exports/json/run={new_run_id()}"
-    customers_clean = cleaning.clean_customers(load_table(spark, data_dir, "customer_records"))
-    orders_clean = cleaning.clean_orders(load_table(spark, data_dir, "order_records"))
+    customers_clean = cleaning.clean_customers(load_table(spark, data_dir, "customer_records")).checkpoint()
+    orders_clean = cleaning.clean_orders(load_table(spark, data_dir, "order_records")).checkpoint()
     _, frames = runs.build_reports(customers_clean, orders_clean, load_table(spark, data_dir, "products"))
     parts = []
     for name in REPORT_JOBS:

@@ -59,6 +59,11 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.completed_orders(enrich_orders(spark, data_dir))
 
 
+def completed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders with product details and no customer columns: what the reports read."""
+    return joins.completed_order_lines(clean_orders(spark, data_dir), products(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaning steps on every raw row
 # ---------------------------------------------------------------------------------------------
@@ -136,9 +141,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: cleaned orders with no customer name after the customer join, and enriched rows
     with no matching product, computed without writing the reports."""
-    with_customers = orders_with_customers(spark, data_dir)
-    enriched = joins.attach_products(with_customers, products(spark, data_dir))
-    return joins.merge_report(with_customers, enriched)
+    return joins.merge_report(clean_orders(spark, data_dir), clean_customers(spark, data_dir),
+                              products(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -146,7 +150,7 @@ def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def latest_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_order_date(completed_orders(spark, data_dir))
+    return reports.latest_order_date(completed_lines(spark, data_dir))
 
 
 def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +158,11 @@ def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.active_customers(completed_orders(spark, data_dir))
+    return reports.active_customers(completed_lines(spark, data_dir))
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.churn_flags(clean_customers(spark, data_dir), completed_orders(spark, data_dir))
+    return reports.churn_flags(clean_customers(spark, data_dir), completed_lines(spark, data_dir))
 
 
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,19 +170,19 @@ def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue(completed_orders(spark, data_dir))
+    return reports.monthly_revenue(completed_lines(spark, data_dir))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_spend(completed_orders(spark, data_dir))
+    return reports.customer_spend(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(completed_orders(spark, data_dir))
+    return reports.top_customers(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_performance(completed_orders(spark, data_dir))
+    return reports.category_performance(completed_lines(spark, data_dir))
 
 
 def customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,47 +190,39 @@ def customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_totals(completed_orders(spark, data_dir))
+    return reports.region_totals(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
 def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.regional_analysis(clean_customers(spark, data_dir), completed_orders(spark, data_dir))
+    return reports.regional_analysis(clean_customers(spark, data_dir), completed_lines(spark, data_dir))
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_revenue(completed_orders(spark, data_dir))
+    return reports.monthly_category_revenue(completed_lines(spark, data_dir))
 
 
 def monthly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_region_revenue(completed_orders(spark, data_dir))
+    return reports.monthly_region_revenue(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
 def churn_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.churn_by_region(clean_customers(spark, data_dir), completed_orders(spark, data_dir))
+    return reports.churn_by_region(clean_customers(spark, data_dir), completed_lines(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_reconciliation(completed_orders(spark, data_dir), clean_customers(spark, data_dir))
+    return reports.revenue_reconciliation(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
 def customer_table(spark: SparkSession, data_dir: str, query: str = "", key: str = "total_spend",
                    direction: str = "desc") -> DataFrame:
     """Top customers with completed order counts and churn, searchable by name and sortable."""
-    completed = completed_orders(spark, data_dir)
-    top = reports.top_customers(completed)
-    counts = (
-        completed.where(F.col("customer_id").isNotNull())
-        .join(top.select(F.col("customer_id").alias("_id")), F.col("customer_id") == F.col("_id"), "left_semi")
-        .groupBy("customer_id")
-        .agg(F.count("order_id").alias("order_count"))
-        .withColumnRenamed("customer_id", "_cid")
-    )
-    rows = top.join(counts, top["customer_id"] == counts["_cid"], "left").select(
+    top = reports.top_spenders(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
+    rows = top.select(
         "customer_id",
         F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("region", F.lit("")).alias("region"),
         "total_spend",
-        F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
+        F.col("order_count").cast("long").alias("order_count"),
         "churned",
     )
     rows = views.search_name(rows, query)
@@ -243,7 +239,7 @@ def approx_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_monthly_active_customers(completed_orders(spark, data_dir))
+    return approx.approx_monthly_active_customers(completed_lines(spark, data_dir))
 
 
 def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:

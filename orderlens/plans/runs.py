@@ -76,19 +76,17 @@ def run_cleaning(spark: SparkSession, customer_records: DataFrame, order_records
 def build_reports(customers_clean: DataFrame, orders_clean: DataFrame, products: DataFrame):
     """The merge report and the four sales reports from cleaned inputs.
 
-    Orders joined to customers (the one shuffle join) are checkpointed once to the shared
-    checkpoint folder; the product join is a size-checked broadcast on top of it, and all four
-    reports and the merge report read that one copy.
+    The reports read completed order lines (orders with products, a size-checked broadcast);
+    those by customer or region join only per-customer aggregates to the customer table, so no
+    report shuffles the order lines for a customer join.
     """
-    with_customers = joins.attach_customers(orders_clean, customers_clean).checkpoint()
-    enriched = joins.attach_products(with_customers, products)
-    completed = joins.completed_orders(enriched)
-    merge = joins.merge_report(with_customers, enriched)
+    lines = joins.completed_order_lines(orders_clean, products)
+    merge = joins.merge_report(orders_clean, customers_clean, products)
     report_frames = {
-        "monthly_revenue": reports.monthly_revenue(completed),
-        "top_customers": reports.top_customers(completed),
-        "category_performance": reports.category_performance(completed),
-        "regional_analysis": reports.regional_analysis(customers_clean, completed),
+        "monthly_revenue": reports.monthly_revenue(lines),
+        "top_customers": reports.top_customers(lines, customers_clean),
+        "category_performance": reports.category_performance(lines),
+        "regional_analysis": reports.regional_analysis(customers_clean, lines),
     }
     return merge, report_frames
 
