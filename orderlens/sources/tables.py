@@ -4,20 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import RAW_TABLES
 
+# Tables whose rows go through heavy per-row parsing, with the column they are spread on when
+# their files give too few scan partitions: one that is never null and takes many values.
+SPREAD_KEYS = {
+    "order_records": "ingested_at",
+    "customer_records": "loaded_at",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scans(df: DataFrame, key: str) -> DataFrame:
+    """Hash-repartition ``df`` on ``key`` when its scan has fewer partitions than the cluster
+    runs tasks at once; otherwise return it unchanged.
+
+    A Parquet file is split by row groups, so a table written as one or a few large row groups
+    is scanned by that many tasks however many executors there are, and every per-row parsing
+    step after the scan runs on them alone. Spreading such a scan costs one shuffle of a table
+    that by definition arrived in few pieces; a large table with many splits is never touched.
+    Hash partitioning is deterministic, so a recomputed partition after a lost executor gets
+    the same rows, and filters and column pruning still reach the scan below it.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, key)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``.
 
     Raw tables are read with their declared schema, so a file with other types fails at read
     time instead of leaking wrong types into the reports. Column pruning and filter pushdown
-    still reach the Parquet scan.
+    still reach the Parquet scan. Tables that are parsed row by row are spread across the
+    cluster when their files give too few scan partitions (:func:`spread_small_scans`).
     """
     reader = spark.read
     schema = RAW_TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    key = SPREAD_KEYS.get(name)
+    return spread_small_scans(df, key) if key else df
