@@ -119,18 +119,28 @@ def product_medians(parsed: DataFrame, buckets: int = 64) -> DataFrame:
     return median_from_weights(value_weights(keyed, "product", "amount"), "product", "amount", buckets=buckets)
 
 
-def fill_amounts(parsed: DataFrame, medians: DataFrame) -> DataFrame:
-    """Fill null amounts with the product's median (``medians``: product, median)."""
+def fill_amounts(parsed: DataFrame, medians: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
+    """Fill null amounts with the product's median (``medians``: product, median).
+
+    With ``keep_fill_flag`` the rows also carry ``amount_imputed``, true where the amount was
+    missing and a median filled it.
+    """
     m = medians.select(F.col("product").alias("_m_product"), F.col("median").alias("_median"))
     joined = parsed.join(m, F.col("product") == F.col("_m_product"), "left")
-    return joined.withColumn("amount", F.coalesce(F.col("amount"), F.col("_median"))).select(*ORDER_CLEAN_COLUMNS)
+    filled = joined.withColumns(
+        {
+            "amount_imputed": F.col("amount").isNull() & F.col("_median").isNotNull(),
+            "amount": F.coalesce(F.col("amount"), F.col("_median")),
+        }
+    )
+    return filled.select(*ORDER_CLEAN_COLUMNS, *(["amount_imputed"] if keep_fill_flag else []))
 
 
-def clean_orders(records: DataFrame, buckets: int = 64) -> DataFrame:
+def clean_orders(records: DataFrame, buckets: int = 64, keep_fill_flag: bool = False) -> DataFrame:
     """Cleaned order rows: parsed dates and amounts, keyless rows dropped, missing amounts filled
     with the exact per-product median over all kept rows (any status), statuses normalised."""
     parsed = parse_order_fields(records)
-    return fill_amounts(parsed, product_medians(parsed, buckets))
+    return fill_amounts(parsed, product_medians(parsed, buckets), keep_fill_flag)
 
 
 def product_median_amounts(records: DataFrame, buckets: int = 64) -> DataFrame:

@@ -152,6 +152,28 @@ def category_performance(completed: DataFrame) -> DataFrame:
     )
 
 
+def product_revenue(completed: DataFrame) -> DataFrame:
+    """Per (product, category) of completed lines: revenue, order count, and how much of it rests
+    on amounts filled from the product median.
+
+    Lines need the ``amount_imputed`` flag (``clean_orders(..., keep_fill_flag=True)``). Summing
+    revenue over a category's rows gives that category's ``category_performance`` revenue.
+    """
+    return (
+        completed.groupBy("product", "category")
+        .agg(
+            money_sum("amount").alias("total_revenue"),
+            F.count("order_id").alias("number_of_orders"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_if(F.col("amount_imputed")).alias("imputed_lines"),
+        )
+        .withColumn("imputed_share", F.col("imputed_lines") / F.col("line_count"))
+        .orderBy(
+            F.col("total_revenue").desc(), F.col("product").asc_nulls_last(), F.col("category").asc_nulls_last()
+        )
+    )
+
+
 def customers_per_region(customers_clean: DataFrame) -> DataFrame:
     """Exact distinct non-null customer ids per region over all cleaned customers."""
     return customers_clean.groupBy("region").agg(F.count_distinct("customer_id").alias("num_customers"))

@@ -118,6 +118,12 @@ def unparsed_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.unparsed_signup_dates(customer_records(spark, data_dir))
 
 
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue, order count and share of median-filled amounts per product."""
+    orders = cleaning.clean_orders(order_records(spark, data_dir), keep_fill_flag=True)
+    return reports.product_revenue(joins.completed_order_lines(orders, products(spark, data_dir)))
+
+
 def product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.product_median_amounts(order_records(spark, data_dir))
 

@@ -219,6 +219,24 @@ SELECT category, {_money('amount')} AS total_revenue, avg(amount) AS avg_order_v
        CAST(count(order_id) AS BIGINT) AS number_of_orders
 FROM completed GROUP BY category ORDER BY total_revenue DESC, category ASC NULLS LAST"""
 
+PRODUCT_REVENUE_SQL = "WITH " + ORDERS_CLEAN_CTE + f""",
+flagged AS (
+  SELECT o.order_id, o.product, o.status, COALESCE(o.amount, m.median_amount) AS amount,
+         o.amount IS NULL AND m.median_amount IS NOT NULL AS amount_imputed
+  FROM orders_parsed o LEFT JOIN product_medians m ON o.product = m.product
+),
+lines AS (
+  SELECT f.*, p.category
+  FROM flagged f LEFT JOIN products p ON f.product IS NOT DISTINCT FROM p.product_name
+  WHERE f.status = 'completed'
+)
+SELECT product, category, {_money('amount')} AS total_revenue,
+       CAST(count(order_id) AS BIGINT) AS number_of_orders, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count_if(amount_imputed) AS BIGINT) AS imputed_lines,
+       count_if(amount_imputed) / count(*) AS imputed_share
+FROM lines GROUP BY product, category
+ORDER BY total_revenue DESC, product ASC NULLS LAST, category ASC NULLS LAST"""
+
 CUSTOMERS_PER_REGION_SQL = "WITH " + CUSTOMERS_CLEAN_CTE + """
 SELECT region, CAST(count(DISTINCT customer_id) AS BIGINT) AS num_customers
 FROM customers_clean GROUP BY region"""

@@ -149,3 +149,23 @@ def test_schema_inference_lists_every_header_column(spark, odd):
     rows = inferred.collect()
     assert rows
     assert all(r["inferred_type"] for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_revenue_adds_up_to_category_performance(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    by_product = jobs.product_revenue(spark, data_dir)
+    per_category = {
+        r["category"]: (r["revenue"], r["orders"])
+        for r in by_product.groupBy("category")
+        .agg(F.sum("total_revenue").alias("revenue"), F.sum("number_of_orders").alias("orders"))
+        .collect()
+    }
+    categories = {r["category"]: r for r in jobs.category_performance(spark, data_dir).collect()}
+    assert set(per_category) == set(categories)
+    for category, (revenue, orders) in per_category.items():
+        assert revenue == pytest.approx(categories[category]["total_revenue"], rel=1e-9, abs=1e-6)
+        assert orders == categories[category]["number_of_orders"]
+    imputed = by_product.agg(F.sum("imputed_lines")).first()[0]
+    filled = jobs.product_median_amounts(spark, data_dir).where(F.col("median_amount").isNotNull())
+    assert imputed <= filled.agg(F.sum("missing_count")).first()[0]

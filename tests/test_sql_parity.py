@@ -39,6 +39,7 @@ CASES = [
     ("customer_spend", jobs.customer_spend, sql.CUSTOMER_SPEND_SQL),
     ("top_customers", jobs.top_customers, sql.TOP_CUSTOMERS_SQL),
     ("category_performance", jobs.category_performance, sql.CATEGORY_PERFORMANCE_SQL),
+    ("product_revenue", jobs.product_revenue, sql.PRODUCT_REVENUE_SQL),
     ("customers_per_region", jobs.customers_per_region, sql.CUSTOMERS_PER_REGION_SQL),
     ("region_totals", jobs.region_totals, sql.REGION_TOTALS_SQL),
     ("regional_analysis", jobs.regional_analysis, sql.REGIONAL_ANALYSIS_SQL),
