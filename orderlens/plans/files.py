@@ -54,6 +54,17 @@ def scan_product_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
                                default_root(spark, data_dir))
 
 
+def clean_uploaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders built from the accepted lines of the uploaded order files.
+
+    The same cleaning as the order table (keyless rows dropped, dates and amounts parsed, missing
+    amounts filled with the product median over the uploaded rows, statuses normalised); rejected
+    lines are left out, as the upload scan quarantines them.
+    """
+    accepted, _ = uploads.scan_uploads(load_table(spark, data_dir, "upload_lines"), "orders")
+    return cleaning.clean_orders(uploads.as_order_records(accepted))
+
+
 def upload_file_check(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     return uploads.check_upload_files(load_table(spark, data_dir, "upload_lines"), files)
 

@@ -118,6 +118,19 @@ def scan_uploads(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def as_order_records(accepted: DataFrame) -> DataFrame:
+    """Accepted order upload rows in the raw order table's layout, so the order cleaning reads them.
+
+    The file name becomes ``source_file``; upload lines carry no arrival time, so ``ingested_at``
+    is null.
+    """
+    return accepted.select(
+        "order_id", "customer_id", "product", "amount", "order_date", "status",
+        F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.col("file_name").alias("source_file"),
+    )
+
+
 def check_upload_files(lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """One row per file: kind, whether the header starts with the expected columns, and line counts.
 

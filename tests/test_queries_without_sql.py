@@ -169,3 +169,36 @@ def test_product_revenue_adds_up_to_category_performance(spark, data_root, folde
     imputed = by_product.agg(F.sum("imputed_lines")).first()[0]
     filled = jobs.product_median_amounts(spark, data_dir).where(F.col("median_amount").isNotNull())
     assert imputed <= filled.agg(F.sum("missing_count")).first()[0]
+
+
+def test_uploaded_orders_cleaned_like_the_order_table(spark):
+    from orderlens.operators import cleaning
+    from orderlens.sources import uploads
+    from orderlens.schemas import UPLOAD_LINES
+
+    # Made-up upload file: a missing amount, a missing-value token, three date layouts, a keyless
+    # line, a non-numeric id (read as null, so that line is keyless too), a line with too few
+    # fields and a status spelling to normalise.
+    text = [
+        "order_id,customer_id,product,amount,order_date,status",
+        "1,10,Lamp,10.00,2024-01-05,completed",
+        "2,11,Lamp,,05/02/2024,done",
+        "3,12,Lamp,30.00,03-15-2024,Completed",
+        ",,Lamp,99.00,2024-01-01,completed",
+        "4,13,Desk,N/A,2024-02-30,pending",
+        "abc,,Lamp,5.00,2024-01-01,completed",
+        "5,15,Lamp",
+    ]
+    lines = spark.createDataFrame(
+        [("orders_00000001.csv", i + 1, t) for i, t in enumerate(text)], UPLOAD_LINES
+    )
+    accepted, rejected = uploads.scan_uploads(lines, "orders")
+    rows = {r["order_id"]: r for r in cleaning.clean_orders(uploads.as_order_records(accepted)).collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert rejected.count() == 1
+    assert rows[2]["amount"] == pytest.approx(20.0)
+    assert rows[4]["amount"] is None and rows[4]["order_date"] is None
+    assert [rows[i]["status"] for i in (1, 2, 3, 4)] == ["completed", "completed", "completed", "pending"]
+    assert str(rows[2]["order_date"]) == "2024-02-05" and str(rows[3]["order_date"]) == "2024-03-15"
+    assert {r["source_file"] for r in rows.values()} == {"orders_00000001.csv"}
+    assert all(r["ingested_at"] is None for r in rows.values())
