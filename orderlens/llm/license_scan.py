@@ -11,7 +11,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import save
@@ -77,24 +77,23 @@ def scan_licenses(
     ``notices`` has ``license`` and ``notice``; notices under five words are never found. Null and empty
     texts have no licence. Rows repeated under one id give one result, and a null id is kept as an id.
     """
-    # Arrays that lambdas look into are columns of their own, so that they are computed once per row.
+    # Arrays that lambdas look into are columns of their own, computed once per row. No filter may stand
+    # on what is made from them, explode's own included: pushed down, it would compute them per element.
     known = notices.select("license", "notice", _words(F.col("notice")).alias("words"))
     known = known.withColumns({"wanted": _ngrams(F.col("words"), SHINGLE), "pairs": _ngrams(F.col("words"), 2)})
     known = known.select("license", "notice", F.array_distinct("wanted").alias("wanted"), _bands(F.col("pairs"), 1).alias("bands"))
-    known = known.where(F.size("wanted") > 0)
-    known = save(known, "license-notices")  # its file size tells Spark whether to broadcast it
+    known = save(known, "license-notices").where(F.size("wanted") > 0)  # its file size tells Spark whether to broadcast it
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     pairs = texts.select("id", _words(F.col("text")).alias("words")).select("id", _ngrams(F.col("words"), 2).alias("pairs"))
-    bands = pairs.select("id", F.explode(_bands(F.col("pairs"), STRIDE)).alias("band"))
+    bands = pairs.select("id", F.explode_outer(_bands(F.col("pairs"), STRIDE)).alias("band"))
     met = bands.join(known.select("license", "notice", F.explode("bands").alias("band")).distinct(), "band")
     met = save(met.select(F.col("id").alias("met_id"), "license", "notice").distinct(), "license-candidates")
     met = met.join(known.select("license", "notice", "wanted"), ["license", "notice"])
     shingled = texts.join(met, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("words", _words(F.col("text")))
     shingled = shingled.withColumn("have", _ngrams(F.col("words"), SHINGLE))
     share = F.size(F.array_intersect("wanted", "have")) / F.size("wanted")
-    return (
-        shingled.select("id", "license", share.alias("share"))
-        .where(F.col("share") >= least_share)
-        .groupBy(F.col("id").alias(id_col), "license")
-        .agg(F.max("share").alias("share"))
-    )
+    found = shingled.select("id", "license", share.alias("share")).groupBy("id", "license").agg(F.max("share").alias("share"))
+    # Versions of one licence have nearly the same notice: of a family, only the best match counts.
+    family = Window.partitionBy("id", F.regexp_extract("license", "^[A-Za-z]+", 0))
+    found = found.withColumn("best", F.max("share").over(family)).where(F.col("share") >= least_share)
+    return found.where("share = best").select(F.col("id").alias(id_col), "license", "share")
