@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -37,8 +38,15 @@ class OutputEmpty(ValueError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    A session that runs on one machine only gets a temporary folder when none is set; on a cluster
+    that is an error, because executors could not see each other's files.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="orderlens-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder for their outputs")
     return root.rstrip("/")
