@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_slices
-from orderlens.llm.pair_merging import Cache, merge, pair_table
+from orderlens.llm.pair_merging import CACHE_ENTRIES, merge, pair_table
 from orderlens.llm.pretokens import split
 from orderlens.llm.token_counts import read_vocabulary
 
 
+class Numbers(dict):
+    """A number for every piece, given when it is first seen."""
+
+    def __init__(self, add: Callable[[str], int]):
+        super().__init__()
+        self.add = add
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = self.add(piece)
+        return number
+
+
 class ByteBpe:
     """Encoder and decoder for one table of token ranks."""
 
@@ -35,7 +48,16 @@ class ByteBpe:
             for cut in range(1, len(token))
             if (a := self.ranks.get(token[:cut])) is not None and (b := self.ranks.get(token[cut:])) is not None
         )
-        self.ids = Cache(self._encode)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known pieces: ``pool`` holds the ids of all pieces, ``stops`` where each one's end."""
+        self.pool, self.stops, self.known = array("i"), array("q", [0]), Numbers(self._add)
+
+    def _add(self, piece: str) -> int:
+        self.pool.extend(self._encode(piece))
+        self.stops.append(len(self.pool))
+        return len(self.stops) - 2
 
     def _encode(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8", "replace")
@@ -47,10 +69,15 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and where each text's ids end."""
+        if len(self.known) > CACHE_ENTRIES:
+            self._forget()
         pieces, per_text = split(texts)
-        found = list(map(self.ids.__getitem__, pieces))
-        ends = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-        return np.fromiter(chain.from_iterable(found), np.int32, ends[-1]), ends[np.cumsum(per_text)]
+        which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        stops = np.array(self.stops, np.int64)
+        lengths = stops[which + 1] - stops[which]
+        ends = np.cumsum(lengths)
+        places = np.repeat(stops[which] - ends + lengths, lengths) + np.arange(lengths.sum())
+        return np.array(self.pool, np.int32)[places], np.append(0, ends)[np.cumsum(per_text)]
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where the bytes of each id end when all are written one after another."""
@@ -70,9 +97,19 @@ def _coder(vocabulary: str) -> ByteBpe:
     return ByteBpe(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _binary(data: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """A column whose values lie one after another in ``data``."""
+    offsets = np.append(0, stops).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def encode(
+    docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """One row per input row: the id, ``ids`` (token ids) and ``ends`` (byte offset at which each token ends).
 
+    With ``decoded`` the ids are decoded again in the same pass, and ``data`` has the resulting bytes.
+
     A null text counts as empty and gives empty arrays; a null id and repeated rows are kept;
     other columns are not read.
     """
@@ -82,17 +119,20 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
         coder = _coder(vocabulary.value)
         ids, stops = coder.encode(pc.fill_null(batch.column(1), "").to_pylist())
         offsets = np.append(0, stops).astype(np.int32)
-        ends = np.append(0, coder.offsets(ids))
+        through = coder.offsets(ids)
+        ends = np.append(0, through)
+        data = [_binary(coder.decode(ids, through), ends[stops])] if decoded else []
         ends = ends[1:] - np.repeat(ends[offsets[:-1]], np.diff(offsets))
         return [
             batch.column(0),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(ends.astype(np.int32))),
+            *data,
         ]
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    columns = [("id", id_type), ("ids", "array<int>"), ("ends", "array<int>")]
+    columns = [("id", id_type), ("ids", "array<int>"), ("ends", "array<int>"), *[("data", "binary")] * decoded]
     return map_slices(rows, "text", run, columns).withColumnRenamed("id", id_col)
 
 
@@ -100,18 +140,17 @@ def decode(encoded: DataFrame, vocabulary_path: str, id_col: str = "doc_id") ->
     """Add ``data``, the bytes that ``ids`` stand for, to the rows that :func:`encode` returns."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, vocabulary_path))
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(vocabulary.value)
         for batch in batches:
-            ids, ends = batch.column(1), batch.column(2)
-            sizes = ids.value_lengths().to_numpy(zero_copy_only=False)
-            flat = ends.flatten().to_numpy().astype(np.int64)
-            last = np.cumsum(sizes)
-            lengths = np.where(sizes > 0, np.append(flat, 0)[last - 1], 0)  # bytes of each document
-            starts = np.cumsum(lengths) - lengths
-            data = _coder(vocabulary.value).decode(ids.flatten().to_numpy(), flat + np.repeat(starts, sizes))
-            buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]
-            column = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, ends, column], names=["id", "ids", "ends", "data"])
+            for at in range(0, batch.num_rows, 100):
+                piece = batch.slice(at, 100)
+                ids, ends = piece.column(1), piece.column(2)
+                stops = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))
+                flat = ids.flatten().to_numpy()
+                through = coder.offsets(flat)
+                data = _binary(coder.decode(flat, through), np.append(0, through)[stops])
+                yield pa.RecordBatch.from_arrays([piece.column(0), ids, ends, data], names=["id", "ids", "ends", "data"])
 
     rows = encoded.select(F.col(id_col).alias("id"), "ids", "ends")
     schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, ends array<int>, data binary"

@@ -46,7 +46,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents"), path), path)
+    coded = byte_bpe.encode(table(spark, data_dir, "documents"), path, decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -58,7 +58,7 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
     """The model learned from the labelled documents that aren't held out."""
     labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return toxicity.train(table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(table(spark, data_dir, "documents"), labels)
 
 
 def held_out(id_col: str) -> F.Column:

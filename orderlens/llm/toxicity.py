@@ -114,32 +114,32 @@ def _restrict(numbers: np.ndarray, begins: np.ndarray, used: np.ndarray) -> tupl
     return np.searchsorted(used, numbers[keep]), np.append(0, np.cumsum(keep))[begins]
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 12_000) -> FactorizationMachine:
-    """Fit the model on at most ``sample_rows`` labelled rows, chosen by a hash of the text.
-
-    The terms are extracted on the executors; only the bounded sample's term numbers come together.
-    Rows without a label are ignored; with no rows at all, every text scores the smallest prior.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 12_000
+) -> FactorizationMachine:
+    """Fit the model on at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
+
+    The sample is drawn from ``labels`` before any text is read. Terms are extracted on the executors;
+    only the sample's term numbers come together. Null labels are ignored; with no labelled text, every
+    text scores the smallest prior.
     """
-    rows = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("text"))
-    )
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    total = known.count()
+    if total > sample_rows:  # the same share of every hash range, then an exact bound
+        share = int(1_000_000 * min(1.0, 1.05 * sample_rows / total))
+        known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).limit(sample_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = texts.join(F.broadcast(known), "id").select("text", "label")
 
     def extract(batch: pa.RecordBatch) -> list:
         numbers, begins = term_lists(batch.column(0).to_pylist())
-        return [pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(numbers)), batch.column(1), batch.column(2)]
+        return [pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(numbers)), batch.column(1)]
 
-    drawn = map_slices(rows, "text", extract, [("terms", "array<int>"), ("label", "int"), ("draw", "bigint")])
-    total = labelled.where(F.col(label_col).isNotNull()).count()
-    if total > sample_rows:  # the same share of every hash range, then an exact bound
-        share = int(min(1.0, 1.05 * sample_rows / total) * 1_000_000)
-        drawn = drawn.where(F.pmod("draw", F.lit(1_000_000)) < share).limit(sample_rows)
-    found = drawn.toArrow().combine_chunks()
-    lists = found.column("terms").to_pylist()
-    begins = np.append(0, np.cumsum([len(x) for x in lists])).astype(np.int64)
-    numbers = np.concatenate([*(np.array(x, np.int32) for x in lists), np.zeros(0, np.int32)])
-    return FactorizationMachine.fit(numbers, begins, found.column("label").to_numpy().astype(float))
+    found = map_slices(rows, "text", extract, [("terms", "array<int>"), ("label", "int")]).toArrow().combine_chunks()
+    lists = found.column("terms").combine_chunks() if found.num_rows else pa.array([], pa.list_(pa.int32()))
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False) if found.num_rows else np.zeros(0)
+    begins = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    return FactorizationMachine.fit(lists.flatten().to_numpy(), begins, found.column("label").to_numpy().astype(float))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
