@@ -19,6 +19,7 @@ from orderlens.llm import (
     license_scan,
     ngram_join,
     personal_data,
+    suffix_dedup,
     token_counts,
     toxicity,
     url_filter,
@@ -89,6 +90,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(table(spark, data_dir, "documents"), license_scan.default_notices(spark))
 
 
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand in an earlier one."""
+    kept = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all equal ones."""
     return exact_dedup.exact_copies(table(spark, data_dir, "documents"))
