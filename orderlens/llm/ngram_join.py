@@ -1,8 +1,8 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity, exactly.
 
 All n-grams have one global order, rare ones first. Two sets as similar as asked share an n-gram
-among the first few of each, so only documents that share such a rare n-gram can link. Those are
-gathered in candidate groups, and each group's ordered sets go into a prefix tree: sets with the
+among the first few of each, so only documents that share such a rare n-gram can link. Those whose
+n-gram counts by hash value don't rule that out are gathered in candidate groups, and each group's ordered sets go into a prefix tree: sets with the
 same beginning are compared once for that beginning, and a branch is left as soon as what remains
 of it can't reach the overlap needed. Groups over a size limit are compared block against block.
 """
@@ -180,6 +180,56 @@ def similar_sets(sets: list[np.ndarray], blocks: list[int], percent: int) -> lis
     return links
 
 
+def _profile(tokens: np.ndarray) -> bytes:
+    """How many n-grams fall to each of 128 hash values, up to 255."""
+    return np.minimum(np.bincount(tokens >> 20 & 127, minlength=128), 255).astype(np.uint8).tobytes()
+
+
+def _possible_links(postings: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect the sets of one rare n-gram wherever their profiles allow the similarity asked.
+
+    Profiles differ by no more than the sets do, so no similar pair is ruled out. Each set is compared
+    with those not yet connected, which are few when many sets are alike.
+    """
+
+    def connected(rows: list[int], sizes: np.ndarray, profiles: np.ndarray) -> Iterator[tuple[int, int]]:
+        left = np.arange(len(rows))
+        while len(left) > 1:
+            reached, left = [int(left[0])], left[1:]
+            while reached and len(left):
+                i = reached.pop()
+                differ = np.abs(profiles[left] - profiles[i]).sum(1)
+                near = (100 + percent) * differ <= (100 - percent) * (sizes[left] + sizes[i])
+                yield from ((rows[i], rows[j]) for j in left[near].tolist())
+                reached += left[near].tolist()
+                left = left[~near]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, rows = None, []
+
+        def edges() -> list[tuple[int, int]]:
+            if len(rows) < 2:
+                return []
+            nodes, sizes, profiles = zip(*rows)
+            table = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 128).astype(np.int16)
+            return list(connected(nodes, np.array(sizes), table))
+
+        for batch in batches:
+            found = []
+            for t, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if t != token:
+                    found += edges()
+                    token, rows = t, []
+                rows.append(row)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+        if found := edges():
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    rows = postings.select("token", "row", "n_shingles", "profile").repartition("token").sortWithinPartitions("token")
+    return rows.mapInArrow(run, "a bigint, b bigint")
+
+
 def _links(candidates: DataFrame, percent: int) -> DataFrame:
     """Verified links between the sets of each ``task``; a task's rows come together through a sort."""
 
@@ -225,9 +275,9 @@ def link_similar(
     def describe(batch: pa.RecordBatch) -> list:
         sets = [ordered_set(t, size, levels.value) for t in batch.column(1).to_pylist()]
         rare = [s[: len(s) - -(-percent * len(s) // 100) + 1].tolist() if len(s) else [] for s in sets]
-        return [batch.column(0), [len(s) for s in sets], [_digest(s) for s in sets], pa.array(rare, pa.list_(pa.int64()))]
+        return [batch.column(0), [len(s) for s in sets], [_digest(s) for s in sets], [_profile(s) for s in sets], pa.array(rare, pa.list_(pa.int64()))]
 
-    columns = [("id", id_type), ("n_shingles", "bigint"), ("digest", "binary"), ("rare", "array<bigint>")]
+    columns = [("id", id_type), ("n_shingles", "bigint"), ("digest", "binary"), ("profile", "binary"), ("rare", "array<bigint>")]
     rows = map_slices(texts, "text", describe, columns).withColumn("row", F.monotonically_increasing_id())
     rows = save(rows, "ngram-sets")
     classes = save(
@@ -237,7 +287,8 @@ def link_similar(
 
     tokens = nodes.select("row", F.explode("rare").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("b < last")
-    candidates = connected_components(tokens.join(shared, "token").select(F.col("row").alias("a"), "b"))
+    postings = save(tokens.join(shared.select("token"), "token"), "rare-ngrams").join(nodes.select("row", "n_shingles", "profile"), "row")
+    candidates = connected_components(_possible_links(postings, percent))
     candidates = candidates.select(F.col("node").alias("row"), F.col("root").alias("group")).join(
         nodes.select("row", "id", "digest", "n_shingles"), "row"
     )

@@ -160,7 +160,7 @@ def _shared_filter(shared: DataFrame) -> np.ndarray:
     return table
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_rows: int = 1_000_000) -> DataFrame:
     """One row per input row: the id, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removed is every byte covered by a string of 50 bytes that also starts in a document with a smaller
@@ -172,12 +172,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     doc = F.coalesce(F.col("id").cast("bigint"), F.lit((1 << 63) - 1))
     texts = texts.select("id", doc.alias("doc"), F.xxhash64("text").alias("key"), "text")
 
+    # Copies of a whole text lose all of it; they needn't be searched.
+    copies = texts.select("doc", "key", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("digest"))
+    firsts = copies.groupBy("digest").agg(F.min("doc").alias("first"))
+    copies = copies.where(F.col("size") >= LENGTH).join(firsts, "digest").where("doc > first")
+    copies = save(copies.select("doc", "key", "size").distinct(), "later-copies")
+    listed = copies.select("doc", "key")
+    listed = F.broadcast(listed) if copies.count() <= broadcast_rows else listed
+    searched = texts.join(listed, ["doc", "key"], "left_anti")
+
     def sign(batch: pa.RecordBatch) -> list:
         found = [np.unique(runs(t)[0]) for t in batch.column(1).to_pylist()]
         owner = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
         return [np.concatenate(found), owner]
 
-    signed = map_slices(texts.select("doc", "text"), "text", sign, [("signature", "bigint"), ("doc", "bigint")])
+    signed = map_slices(searched.select("doc", "text"), "text", sign, [("signature", "bigint"), ("doc", "bigint")])
     ends = signed.groupBy("signature").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(_shared_filter(ends.where("first < last").select("signature")))
@@ -195,10 +204,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())]
 
     schema = [("signature", "bigint"), ("doc", "bigint"), ("key", "bigint"), ("start", "bigint"), ("run", "binary")]
-    pieces = map_slices(texts.select("doc", "key", "text"), "text", cut, schema)
+    pieces = map_slices(searched.select("doc", "key", "text"), "text", cut, schema)
     pieces = pieces.repartition("signature").sortWithinPartitions("signature", "doc")
     removed = save(pieces.mapInArrow(_find_removed, "doc bigint, key bigint, start bigint, stop bigint"), "removed-passages")
-    removed = removed.groupBy("doc", "key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    whole = copies.select("doc", "key", F.lit(0).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("stop"))
+    removed = removed.unionByName(whole).groupBy("doc", "key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
 
     def rest(batch: pa.RecordBatch) -> list:
         kept, removed_bytes, spans = [], [], []
