@@ -2,9 +2,10 @@
 
 All n-grams have one global order, rare ones first. Two sets as similar as asked share an n-gram
 among the first few of each, so only documents that share such a rare n-gram can link. Those whose
-n-gram counts by hash value don't rule that out are gathered in candidate groups, and each group's ordered sets go into a prefix tree: sets with the
-same beginning are compared once for that beginning, and a branch is left as soon as what remains
-of it can't reach the overlap needed. Groups over a size limit are compared block against block.
+n-gram counts by hash value don't rule that out are gathered in candidate groups, and each group's
+ordered sets go into a prefix tree: sets with the same beginning are compared once for that
+beginning, and a branch is left as soon as what remains of it can't reach the overlap needed. Groups
+over a size limit are compared block against block.
 """
 
 from __future__ import annotations

@@ -62,7 +62,7 @@ class FactorizationMachine:
     @classmethod
     def fit(
         cls, numbers: np.ndarray, begins: np.ndarray, labels: np.ndarray,
-        factors: int = 4, l1: float = 0.002, l2: float = 2e-4, most_docs: float = 0.2,
+        factors: int = 4, l1: float = 0.001, l2: float = 5e-5, most_docs: float = 0.2,
     ) -> FactorizationMachine:
         """Choose terms with a penalised linear model, then learn their weights and vectors together.
 
