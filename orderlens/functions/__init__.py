@@ -4,6 +4,7 @@ from orderlens.functions.dates import month_label_day, parse_day_first_of, parse
 from orderlens.functions.numbers import (
     money_partial,
     money_sum,
+    money_total,
     parse_loose_number,
     parse_strict_number,
     round_half_even,
@@ -24,6 +25,7 @@ __all__ = [
     "is_valid_email",
     "money_partial",
     "money_sum",
+    "money_total",
     "month_label_day",
     "normalize_status",
     "null_if_token",

@@ -13,8 +13,10 @@ STRICT_NUMBER_IN_SPACE = (
 # What the lenient reader accepts once everything but digits, '.' and '-' is removed.
 LOOSE_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-# Money is summed as an exact decimal so totals do not depend on partitioning.
+# Money is summed as an exact decimal so totals do not depend on partitioning. Amounts too large
+# for AMOUNT_TYPE, ten thousand million of which fit into a total, are summed as doubles beside it.
 MONEY_TYPE = "decimal(38,10)"
+AMOUNT_TYPE = "decimal(28,10)"
 
 
 def _col(c):
@@ -44,17 +46,27 @@ def parse_loose_number(c) -> Column:
 
 
 def money_partial(c) -> Column:
-    """Exact decimal sum of the non-null values (null when there are none), for summing again.
+    """Sums of the non-null values, for summing again with :func:`money_total`.
 
-    Reports that pre-aggregate per customer keep these partials as decimals and finish with
-    :func:`money_sum`, so the result equals one direct sum over the order lines.
+    ``exact`` is the decimal sum of ordinary amounts and ``huge`` the double sum of those beyond them.
+    Reports that pre-aggregate per customer keep these partials, so the result equals one direct
+    sum over the order lines.
     """
-    return F.sum(_col(c).cast(MONEY_TYPE))
+    exact = _col(c).try_cast(AMOUNT_TYPE)
+    return F.struct(F.sum(exact).alias("exact"), F.sum(F.when(exact.isNull(), _col(c))).alias("huge"))
+
+
+def money_total(partial) -> Column:
+    """Sum of the partials that :func:`money_partial` made, as double; 0 when there are none."""
+    part = _col(partial)
+    exact = F.coalesce(F.sum(part["exact"]), F.lit(0)).cast("double")
+    return exact + F.coalesce(F.sum(part["huge"]), F.lit(0.0))
 
 
 def money_sum(c) -> Column:
-    """Sum of the non-null values as an exact decimal, returned as double; 0 when there are none."""
-    return F.coalesce(F.sum(_col(c).cast(MONEY_TYPE)), F.lit(0)).cast("double")
+    """Sum of the non-null values, exact for ordinary amounts, returned as double; 0 when there are none."""
+    parts = money_partial(c)
+    return F.coalesce(parts["exact"], F.lit(0)).cast("double") + F.coalesce(parts["huge"], F.lit(0.0))
 
 
 def round_half_even(c, scale: int = 2) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
-from orderlens.functions.numbers import money_partial, money_sum, round_half_even
+from orderlens.functions.numbers import money_partial, money_sum, money_total, round_half_even
 from orderlens.operators.joins import attach_customer_fields
 
 CHURN_DAYS = 90
@@ -190,7 +190,7 @@ def region_totals(lines: DataFrame, customers_clean: DataFrame) -> DataFrame:
     )
     return attach_customer_fields(per_customer, customers_clean, ("region",)).groupBy("region").agg(
         F.sum("_orders").alias("num_orders"),
-        money_sum("_revenue").alias("total_revenue"),
+        money_total("_revenue").alias("total_revenue"),
     )
 
 
@@ -232,7 +232,7 @@ def monthly_region_revenue(lines: DataFrame, customers_clean: DataFrame) -> Data
     return attach_customer_fields(per_customer, customers_clean, ("region",)).groupBy(
         "order_year_month", "region"
     ).agg(
-        money_sum("_revenue").alias("total_revenue"),
+        money_total("_revenue").alias("total_revenue"),
         F.sum("_orders").alias("num_orders"),
         F.count("customer_id").alias("num_customers"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label_day
 from orderlens.functions.numbers import parse_loose_number
+from orderlens.plans.warehouse import new_run_id, shared_root
 
 # Field aliases in priority order, per report: the first non-null alias wins, and an empty
 # string counts as a value.
@@ -144,6 +145,9 @@ def global_positions(df: DataFrame, keys: list[tuple[Column, bool]], partitions:
     within each partition gives the local rank, and a small table of per-partition counts (one
     row per partition) gives each partition's offset. The rows are spread over all partitions;
     only the partition counts pass through a one-partition window.
+
+    Range boundaries come from a sample, so rows and counts must share one partitioning: the
+    partitioned rows are written to the shared folder when this is called, and both read them.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     names = [f"_k{i}" for i in range(len(keys))]
@@ -155,7 +159,11 @@ def global_positions(df: DataFrame, keys: list[tuple[Column, bool]], partitions:
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
+        .select("_part", "_local", *df.columns)
     )
+    path = f"{shared_root(df.sparkSession)}/orderlens/positions/{new_run_id()}"
+    sorted_rows.write.parquet(path)
+    sorted_rows = df.sparkSession.read.schema(sorted_rows.schema).parquet(path)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     offsets = counts.withColumn(
         "_offset",

@@ -7,8 +7,9 @@ consecutive days at once with the same result, which keeps the number of jobs sm
 backlog is replayed.
 
 State lives in a :class:`~orderlens.plans.warehouse.Warehouse`: each step writes a new version
-of ``customers_current`` and commits it together with the last day it covers. A restart reads
-the last committed day and resumes after it, so nothing is lost or merged twice.
+of ``customers_current`` and commits it together with the days it covers. A restart merges the
+last committed day again, because more rows may have arrived on it, and goes on from there; merging
+a row twice changes nothing. Rows without an arrival time belong to no day and join every step.
 """
 
 from __future__ import annotations
@@ -51,18 +52,20 @@ def run_upsert(spark: SparkSession, records: DataFrame, root: str, days_per_step
     ``max_steps`` bounds the work of one call (a later call resumes where it stopped).
     """
     wh = Warehouse(spark, root)
-    day = F.to_date(F.col("loaded_at"))
-    span = records.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))  # in UTC, whatever the session's zone
+    span = records.agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("rows")).first()
     done = merged_through(wh)
-    if span["first"] is not None:
-        start = span["first"] if done is None else done + datetime.timedelta(days=1)
+    if span["rows"]:
+        first = span["first"] or datetime.date(1970, 1, 1)
+        start, last = done or first, max(span["last"] or first, done or first)
         steps = 0
-        while start <= span["last"] and (max_steps is None or steps < max_steps):
-            end = min(start + datetime.timedelta(days=days_per_step - 1), span["last"])
-            batch = records.where(day.between(F.lit(start), F.lit(end)))
+        while start <= last and (max_steps is None or steps < max_steps):
+            new_from = start if done is None else done + datetime.timedelta(days=1)
+            end = min(new_from + datetime.timedelta(days=days_per_step - 1), last)
+            batch = records.where(day.between(F.lit(start), F.lit(end)) | F.col("loaded_at").isNull())
             current = wh.read(TABLE, schemas.CUSTOMERS_CLEAN) if done is not None else None
             merged = merge_customer_batch(current, batch)
-            run_id = f"{new_run_id()}_through_{end.isoformat()}"
+            run_id = f"{new_run_id()}_from_{start.isoformat()}_through_{end.isoformat()}"
             path = wh.write(merged, TABLE, run_id)
             wh.commit(run_id, {TABLE: path})
             done, start, steps = end, end + datetime.timedelta(days=1), steps + 1
@@ -72,9 +75,10 @@ def run_upsert(spark: SparkSession, records: DataFrame, root: str, days_per_step
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The merge steps committed so far: run id and the last day each covered."""
+    """The merge steps committed so far: run id and the first and last day each covered."""
     return Warehouse(spark, root).manifest().where(F.col("output_name") == TABLE).select(
-        "run_id", F.to_date(F.element_at(F.split("run_id", "_through_"), 2)).alias("through_day"), "path"
+        "run_id", F.to_date(F.regexp_extract("run_id", "_from_([0-9-]+)_", 1)).alias("from_day"),
+        F.to_date(F.element_at(F.split("run_id", "_through_"), 2)).alias("through_day"), "path"
     )
 
 

@@ -10,6 +10,7 @@ Only Spark reads and writes are used, so the same code works on any Hadoop-compa
 from __future__ import annotations
 
 import datetime
+import hashlib
 import re
 import tempfile
 import uuid
@@ -53,8 +54,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def default_root(spark: SparkSession, data_dir: str, job: str = "warehouse") -> str:
-    """Output root for jobs run over ``data_dir``: a folder under the shared folder keyed by the input path."""
-    key = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
+    """Output root for jobs run over ``data_dir``: a folder under the shared folder keyed by the input path.
+
+    The key ends with a hash of the whole path, so paths that differ only in punctuation stay apart.
+    """
+    path = data_dir.rstrip("/")
+    key = re.sub(r"[^A-Za-z0-9]+", "_", path)[-80:].strip("_") + "-" + hashlib.sha256(path.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/orderlens/{job}/{key}"
 
 

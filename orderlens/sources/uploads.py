@@ -26,8 +26,9 @@ ID_COLUMNS = {"customer_id", "order_id", "product_id"}
 DECIMAL_COLUMNS = {"unit_price"}
 
 # One field per match on the line with a comma put in front: every match starts at a comma and
-# takes a wholly quoted field (followed by a comma or the end) or plain text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# takes a wholly quoted field (followed by a comma or the end) or plain text. Possessive repeats
+# keep the match from recursing per character, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
 
 
@@ -41,7 +42,7 @@ class UploadHeaderMissing(ValueError):
 
 def strip_carriage_return(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_fields(c) -> Column:
@@ -82,14 +83,14 @@ def _headers(split: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     """Data lines (after line 1, not blank) with their header and an ``accepted`` flag.
 
-    A line is rejected when its field count differs from its header's.
+    A line is rejected when its field count differs from its header's, or its file has no header.
     """
     if prefix is not None:
         lines = lines.where(F.col("file_name").startswith(prefix))
     split = split_lines(lines)
     data = split.where((F.col("line_no") > 1) & ~F.col("blank"))
     joined = data.join(_headers(split), F.col("file_name") == F.col("_h_file"), "left")
-    return joined.withColumn("accepted", F.size("fields") == F.size("header")).drop("_h_file")
+    return joined.withColumn("accepted", F.coalesce(F.size("fields") == F.size("header"), F.lit(False))).drop("_h_file")
 
 
 def _field(name: str) -> Column:

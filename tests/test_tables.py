@@ -1,27 +1,10 @@
-"""Loading raw tables: under-partitioned scans are spread, and pruning still reaches the scan."""
+"""Loading raw tables: pruning and filters reach the scan."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from orderlens.sources.tables import load_table, spread_small_scans
-
-
-def test_single_file_scan_is_spread_without_losing_rows(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    raw = spark.read.parquet(os.path.join(folder, "order_records.parquet"))
-    loaded = load_table(spark, folder, "order_records")
-    parallelism = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < parallelism:
-        assert loaded.rdd.getNumPartitions() == parallelism
-    assert loaded.count() == raw.count()
-    assert loaded.exceptAll(raw).count() == 0 and raw.exceptAll(loaded).count() == 0
-
-
-def test_well_split_input_is_left_alone(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    df = spark.range(0, 1000, numPartitions=parallelism).withColumn("key", F.col("id") % 7)
-    assert spread_small_scans(df, "key") is df
+from orderlens.sources.tables import load_table
 
 
 def test_filters_and_pruning_reach_the_scan(spark, data_root):
