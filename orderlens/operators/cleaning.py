@@ -122,18 +122,16 @@ def product_medians(parsed: DataFrame, buckets: int = 64) -> DataFrame:
 def fill_amounts(parsed: DataFrame, medians: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
     """Fill null amounts with the product's median (``medians``: product, median).
 
-    With ``keep_fill_flag`` the rows also carry ``amount_imputed``, true where the amount was
-    missing and a median filled it.
+    Only rows without an amount meet the medians; the others pass by without a shuffle. With
+    ``keep_fill_flag`` the rows also carry ``amount_imputed``, true where the amount was missing
+    and a median filled it.
     """
+    columns = [*ORDER_CLEAN_COLUMNS, *(["amount_imputed"] if keep_fill_flag else [])]
+    known = parsed.where(F.col("amount").isNotNull()).withColumn("amount_imputed", F.lit(False))
     m = medians.select(F.col("product").alias("_m_product"), F.col("median").alias("_median"))
-    joined = parsed.join(m, F.col("product") == F.col("_m_product"), "left")
-    filled = joined.withColumns(
-        {
-            "amount_imputed": F.col("amount").isNull() & F.col("_median").isNotNull(),
-            "amount": F.coalesce(F.col("amount"), F.col("_median")),
-        }
-    )
-    return filled.select(*ORDER_CLEAN_COLUMNS, *(["amount_imputed"] if keep_fill_flag else []))
+    missing = parsed.where(F.col("amount").isNull()).join(m, F.col("product") == F.col("_m_product"), "left")
+    filled = missing.withColumns({"amount": F.col("_median"), "amount_imputed": F.col("_median").isNotNull()})
+    return known.select(*columns).unionByName(filled.select(*columns))
 
 
 def clean_orders(records: DataFrame, buckets: int = 64, keep_fill_flag: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins behind the reports: orders to customers, orders to products, and a size-checked broadcast."""
+"""Joins behind the reports: orders to customers and orders to products."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,50 +7,40 @@ from orderlens.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, ORDER_CLEAN_COL
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
 
-# A dimension is broadcast only when a count proves it small; otherwise Spark plans a
-# shuffle join (and adaptive execution may still broadcast it at run time).
-BROADCAST_ROW_LIMIT = 200_000
 
+def attach_customer_fields(rows: DataFrame, customers: DataFrame, fields=("name", "region")) -> DataFrame:
+    """Left-join rows keyed by customer_id (null matching null) to the cleaned customers' ``fields``.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    ``customers`` has one row per id, so every row appears exactly once. Ids meet in a plain
+    equi-join, which keeps the partitioning by id that cleaning left behind; the one customer
+    without an id is looked up apart and given to the rows without an id.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    c = customers.select(F.col("customer_id").alias("_c_customer_id"), F.struct(*fields).alias("_customer"))
+    without_id = customers.where(F.col("customer_id").isNull()).select(F.struct(*fields).alias("_customer")).scalar()
+    joined = rows.join(c, rows["customer_id"] == c["_c_customer_id"], "left").withColumn(
+        "_customer", F.when(F.col("customer_id").isNull(), without_id).otherwise(F.col("_customer"))
+    )
+    return joined.select(*rows.columns, *[F.col("_customer")[f].alias(f) for f in fields])
 
 
 def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Left-join cleaned orders to cleaned customers on customer_id, null matching null.
-
-    ``customers`` has one row per id, so every order appears exactly once. Only the orders'
-    key column survives. The cleaned customer table grows with the data, so no broadcast is
-    forced. Anonymous orders (null id) all hash to one partition, and a large account fills
-    another; adaptive execution's skew-join handling splits such an oversized partition on the
-    order side and repeats the matching customer rows, so no task takes a whole hot key. A
-    separate join for the null ids would instead plan the order cleaning twice.
+    """Cleaned orders with all details of their customer, each order exactly once.
+
+    The cleaned customer table grows with the data, so no broadcast is forced. Adaptive execution
+    splits the partition of a large account on the order side and repeats the customer rows.
     """
-    c = customers.select(
-        F.col("customer_id").alias("_c_customer_id"),
-        *[c for c in CUSTOMER_CLEAN_COLUMNS if c != "customer_id"],
-    )
-    joined = orders.join(c, orders["customer_id"].eqNullSafe(c["_c_customer_id"]), "left")
-    return joined.select(*ORDER_CLEAN_COLUMNS, *[x for x in CUSTOMER_CLEAN_COLUMNS if x != "customer_id"],
-                         *[x for x in orders.columns if x not in ORDER_CLEAN_COLUMNS])
+    details = [c for c in CUSTOMER_CLEAN_COLUMNS if c != "customer_id"]
+    joined = attach_customer_fields(orders, customers, details)
+    return joined.select(*ORDER_CLEAN_COLUMNS, *details, *[x for x in orders.columns if x not in ORDER_CLEAN_COLUMNS])
 
 
-def attach_products(orders: DataFrame, products: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def attach_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join orders to products where product equals product_name exactly, null matching null.
 
     An order whose name is listed k times appears k times; one matching none appears once with
-    null product columns. The product list does not grow with orders, and the broadcast is
-    still guarded by a row count.
+    null product columns. Spark broadcasts the product list while its size in bytes allows it.
     """
     p = products.select(*PRODUCT_COLUMNS)
-    if broadcast_check:
-        p = broadcast_if_small(p)
     joined = orders.join(p, orders["product"].eqNullSafe(p["product_name"]), "left")
     return joined.select(*orders.columns, *PRODUCT_COLUMNS)
 
@@ -77,17 +67,6 @@ def completed_order_lines(orders_clean: DataFrame, products: DataFrame, status:
     return completed_orders(attach_products(orders_clean, products), status)
 
 
-def attach_customer_fields(rows: DataFrame, customers: DataFrame, fields=("name", "region")) -> DataFrame:
-    """Left-join rows keyed by customer_id (null matching null) to the cleaned customers' ``fields``.
-
-    Used on per-customer aggregates, which are no larger than the customer table; each row
-    matches at most one customer.
-    """
-    c = customers.select(F.col("customer_id").alias("_c_customer_id"), *fields)
-    joined = rows.join(c, rows["customer_id"].eqNullSafe(c["_c_customer_id"]), "left")
-    return joined.drop("_c_customer_id")
-
-
 def unmatched_orders(orders_with_customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders (any status) that match no customer (null name) or no product, with both flags.
 
@@ -95,7 +74,6 @@ def unmatched_orders(orders_with_customers: DataFrame, products: DataFrame) -> D
     not multiply rows.
     """
     names = products.select(F.col("product_name").alias("_p_name")).distinct().withColumn("_listed", F.lit(True))
-    names = broadcast_if_small(names)
     flagged = orders_with_customers.join(
         names, orders_with_customers["product"].eqNullSafe(names["_p_name"]), "left"
     ).select(

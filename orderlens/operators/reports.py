@@ -60,9 +60,12 @@ def churn_cutoff(completed: DataFrame, days: int = CHURN_DAYS):
     return F.date_sub(latest_order_date(completed).scalar(), days)
 
 
-def recent_completed_orders(completed: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
-    """Completed orders on or after the cutoff (day ``days`` before the latest is kept)."""
-    return completed.where(F.col("order_date") >= churn_cutoff(completed, days))
+def recent_completed_orders(completed: DataFrame, days: int = CHURN_DAYS, cutoff=None) -> DataFrame:
+    """Completed orders on or after the cutoff (day ``days`` before the latest is kept).
+
+    The cutoff defaults to the one of ``completed`` itself.
+    """
+    return completed.where(F.col("order_date") >= (churn_cutoff(completed, days) if cutoff is None else cutoff))
 
 
 def active_customers(completed: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
@@ -104,14 +107,18 @@ def churn_flags(customers_clean: DataFrame, completed: DataFrame, days: int = CH
     return flag_churn(known, completed, days).select("customer_id", "churned")
 
 
-def top_spenders(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
+def top_spenders(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS,
+                 cutoff=None) -> DataFrame:
     """The ``k`` biggest spenders with their completed order count and churn flag.
 
     One aggregate per known customer id gives spend, order count and last order day together;
     ``orderBy().limit()`` is planned as a top-k (``TakeOrderedAndProject``), each partition
-    keeping only its own k best rows. Only the k winners (broadcast, k rows) meet the customer
-    table for name and region. The churn cutoff comes from all completed lines.
+    keeping only its own k best rows. The ranking runs at once, so that the ids of the k winners
+    can be pushed down to the scan of the customer table for name and region. The churn cutoff
+    defaults to the one of all completed lines.
     """
+    if cutoff is None:
+        cutoff = churn_cutoff(lines, days)
     per_customer = (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -122,19 +129,24 @@ def top_spenders(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days
         )
     )
     top = per_customer.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    named = attach_customer_fields(F.broadcast(top), customers_clean)
+    winners = top.collect()
+    known = customers_clean.where(F.col("customer_id").isin([w["customer_id"] for w in winners]))
+    named = lines.sparkSession.createDataFrame(winners, top.schema).join(
+        known.select("customer_id", "name", "region"), "customer_id", "left"
+    )
     return named.select(
         "customer_id", "name", "region", "total_spend", "order_count",
-        (~F.coalesce(F.col("_last") >= churn_cutoff(lines, days), F.lit(False))).alias("churned"),
+        (~F.coalesce(F.col("_last") >= cutoff, F.lit(False))).alias("churned"),
     )
 
 
-def top_customers(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
+def top_customers(lines: DataFrame, customers_clean: DataFrame, k: int = 10, days: int = CHURN_DAYS,
+                  cutoff=None) -> DataFrame:
     """The ``k`` biggest spenders (ties to the smaller id), flagged churned, by spend descending.
 
     The anonymous (null id) group is left out of the ranking.
     """
-    return top_spenders(lines, customers_clean, k, days).select(
+    return top_spenders(lines, customers_clean, k, days, cutoff).select(
         "customer_id", "name", "region", "total_spend", "churned"
     ).orderBy(F.col("total_spend").desc(), F.col("customer_id").asc())
 
@@ -251,31 +263,34 @@ def churn_by_region(customers_clean: DataFrame, completed: DataFrame, days: int
 def revenue_reconciliation(lines: DataFrame, customers_clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """One row comparing completed revenue with the monthly, category and regional totals.
 
-    All sums are exact decimals, so the balance check is exact up to the double conversion.
-    Unmatched-customer revenue is the region totals' null-region row.
+    The lines are read once: they are combined per month, category and customer, and the totals of
+    every report are rolled up from that. Undated revenue is the row without a month, unmatched
+    revenue the row without a region.
     """
-    parts = lines.agg(
-        money_sum("amount").alias("completed_revenue"),
-        money_sum(F.when(F.col("order_year_month").isNull(), F.col("amount"))).alias("undated_revenue"),
+    keys = ("order_year_month", "category", "region")
+    combined = lines.groupBy("order_year_month", "category", "customer_id").agg(money_partial("amount").alias("_revenue"))
+    totals = (
+        attach_customer_fields(combined, customers_clean, ("region",))
+        .groupingSets([(), *((key,) for key in keys)], *keys)
+        .agg(money_total("_revenue").alias("_total"), *(F.grouping(key).alias(f"_no_{key}") for key in keys))
+    )
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_total"))), F.lit(0.0))
+
+    month, category, region = (F.col(f"_no_{key}") == 0 for key in keys)
+    out = totals.agg(
+        total(~month & ~category & ~region).alias("completed_revenue"),
+        total(month & F.col("order_year_month").isNotNull()).alias("monthly_total"),
+        total(month & F.col("order_year_month").isNull()).alias("undated_revenue"),
+        total(category).alias("category_total"),
+        total(region & F.col("region").isNotNull()).alias("regional_total"),
+        total(region & F.col("region").isNull()).alias("unmatched_customer_revenue"),
     )
-    unmatched = region_totals(lines, customers_clean).where(F.col("region").isNull()).agg(
-        F.sum("total_revenue").alias("v")
-    ).scalar()
-    monthly = monthly_revenue(lines).agg(F.sum("total_revenue").alias("v")).scalar()
-    category = category_performance(lines).agg(F.sum("total_revenue").alias("v")).scalar()
-    regional = regional_analysis(customers_clean, lines).agg(F.sum("total_revenue").alias("v")).scalar()
 
     def close(a, b):
         return F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
 
-    out = parts.select(
-        "completed_revenue",
-        F.coalesce(monthly, F.lit(0.0)).alias("monthly_total"),
-        "undated_revenue",
-        F.coalesce(category, F.lit(0.0)).alias("category_total"),
-        F.coalesce(regional, F.lit(0.0)).alias("regional_total"),
-        F.coalesce(unmatched, F.lit(0.0)).alias("unmatched_customer_revenue"),
-    )
     return out.withColumn(
         "balanced",
         close(F.col("completed_revenue"), F.col("monthly_total") + F.col("undated_revenue"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators import cleaning
 from orderlens.plans import jobs, runs
-from orderlens.plans.warehouse import Warehouse, default_root, new_run_id
+from orderlens.plans.warehouse import Warehouse, default_root, new_run_id, read_table_folder
 from orderlens.sources import csv_io, json_export, uploads
 from orderlens.sources.tables import load_table
 
@@ -83,12 +83,16 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each report as a JSON-lines folder of string-valued records; return them all.
 
-    The four reports share the cleaned tables: cleaned customers and orders are checkpointed
-    once to the shared folder, so the cleaning runs once rather than once per report.
+    The four reports share the cleaned tables: cleaned customers and orders are written once
+    beside the export, so the cleaning runs once and each report reads only its columns.
     """
-    base = f"{default_root(spark, data_dir)}/exports/json/run={new_run_id()}"
-    customers_clean = cleaning.clean_customers(load_table(spark, data_dir, "customer_records")).checkpoint()
-    orders_clean = cleaning.clean_orders(load_table(spark, data_dir, "order_records")).checkpoint()
+    run_id = new_run_id()
+    exports = Warehouse(spark, f"{default_root(spark, data_dir)}/exports")
+    base = exports.path("json", run_id)
+    cleaned = runs.write_cleaned(exports, run_id, load_table(spark, data_dir, "customer_records"),
+                                 load_table(spark, data_dir, "order_records"))
+    customers_clean = read_table_folder(spark, cleaned["customers_clean"], schemas.CUSTOMERS_CLEAN)
+    orders_clean = read_table_folder(spark, cleaned["orders_clean"], schemas.ORDERS_CLEAN)
     _, frames = runs.build_reports(customers_clean, orders_clean, load_table(spark, data_dir, "products"))
     parts = []
     for name in REPORT_JOBS:

@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the raw tables as ``{name}.parquet`` (customer_records, order_records,
 products, upload_lines, api_records). Each job reads them with their declared schemas and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a lazy DataFrame; nothing runs until the caller acts on it, but for the ranking behind the
+top customers, whose few ids narrow the scan of the customer table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,11 @@ def completed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.completed_order_lines(clean_orders(spark, data_dir), products(spark, data_dir))
 
 
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders with amounts left unfilled and no product details: enough to tell who bought when."""
+    return joins.completed_orders(cleaning.parse_order_fields(order_records(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaning steps on every raw row
 # ---------------------------------------------------------------------------------------------
@@ -156,19 +162,20 @@ def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def latest_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_order_date(completed_lines(spark, data_dir))
+    return reports.latest_order_date(purchases(spark, data_dir))
 
 
 def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recent_completed_orders(completed_orders(spark, data_dir))
+    return reports.recent_completed_orders(completed_orders(spark, data_dir),
+                                           cutoff=reports.churn_cutoff(purchases(spark, data_dir)))
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.active_customers(completed_lines(spark, data_dir))
+    return reports.active_customers(purchases(spark, data_dir))
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.churn_flags(clean_customers(spark, data_dir), completed_lines(spark, data_dir))
+    return reports.churn_flags(clean_customers(spark, data_dir), purchases(spark, data_dir))
 
 
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +191,8 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
+    return reports.top_customers(completed_lines(spark, data_dir), clean_customers(spark, data_dir),
+                                 cutoff=reports.churn_cutoff(purchases(spark, data_dir)))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +220,7 @@ def monthly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.churn_by_region(clean_customers(spark, data_dir), completed_lines(spark, data_dir))
+    return reports.churn_by_region(clean_customers(spark, data_dir), purchases(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +230,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_table(spark: SparkSession, data_dir: str, query: str = "", key: str = "total_spend",
                    direction: str = "desc") -> DataFrame:
     """Top customers with completed order counts and churn, searchable by name and sortable."""
-    top = reports.top_spenders(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
+    top = reports.top_spenders(completed_lines(spark, data_dir), clean_customers(spark, data_dir),
+                               cutoff=reports.churn_cutoff(purchases(spark, data_dir)))
     rows = top.select(
         "customer_id",
         F.coalesce("name", F.lit("")).alias("name"),

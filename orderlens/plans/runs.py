@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import cleaning, joins, quality, reports
-from orderlens.plans.warehouse import Warehouse, default_root, new_run_id, read_table_folder
+from orderlens.plans.warehouse import OutputEmpty, Warehouse, default_root, new_run_id, read_table_folder
 from orderlens.sources.tables import load_table
 
 logger = logging.getLogger("orderlens")
@@ -99,10 +99,17 @@ def write_reports(wh: Warehouse, run_id: str, customers_clean: DataFrame, orders
 
 
 def run_analysis(spark: SparkSession, products: DataFrame, root: str) -> DataFrame:
-    """Read the current cleaned tables, write the four reports together, return the merge report."""
+    """Read the current cleaned tables, write the four reports together, return the merge report.
+
+    Fails, naming the table, when a cleaned table is missing (``OutputMissing``) or has no rows
+    (``OutputEmpty``).
+    """
     wh = Warehouse(spark, root)
     customers_clean = wh.read("customers_clean", schemas.CUSTOMERS_CLEAN)
     orders_clean = wh.read("orders_clean", schemas.ORDERS_CLEAN)
+    for name, table in zip(CLEANED_OUTPUTS, (customers_clean, orders_clean)):
+        if table.isEmpty():
+            raise OutputEmpty(f"Table is empty: {wh.root}/{name}")
     run_id = new_run_id()
     merge, paths = write_reports(wh, run_id, customers_clean, orders_clean, products)
     merge_rows = merge.collect()
@@ -140,12 +147,8 @@ def cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis on the current cleaned tables (cleaning first when none is committed)."""
-    root = default_root(spark, data_dir)
-    current = Warehouse(spark, root).current()
-    if not all(name in current for name in CLEANED_OUTPUTS):
-        cleaning_run(spark, data_dir)
-    return run_analysis(spark, load_table(spark, data_dir, "products"), root)
+    """Run the analysis on the tables that :func:`cleaning_run` last wrote for ``data_dir``."""
+    return run_analysis(spark, load_table(spark, data_dir, "products"), default_root(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -28,18 +28,24 @@ class CsvFileEmpty(ValueError):
 
 
 def infer_text_types(df: DataFrame) -> dict:
-    """A Spark type name per string column of ``df``, by the rule of upload schema inference.
+    """A Spark type name per string column of ``df``.
 
-    One aggregate counts, per column, the non-null values that fail each type's pattern; a
-    column takes the first type (bigint, double, date, boolean) that every value fits, else
-    string. The result has one entry per column, whatever the row count.
+    A column takes the first type (bigint, double, date, boolean) whose pattern every value matches
+    and that holds every value, else string. So whole numbers too long for bigint stay text, as do
+    dates that don't exist. One aggregate counts the misfits of all columns.
     """
-    from orderlens.sources.uploads import INFER_ORDER
+    from orderlens.sources.uploads import INFER_ORDER, WHOLE_NUMBER
+
+    def misfit(c, name, pattern):
+        fits = c.rlike(pattern) & _cast(c, _TYPES[name]).isNotNull()
+        if name == "double":
+            fits &= ~c.rlike(WHOLE_NUMBER) | _cast(c, LongType()).isNotNull()
+        return c.isNotNull() & ~fits
 
     aggs = [F.count(F.col(c)).alias(f"{i}_n") for i, c in enumerate(df.columns)]
     for i, c in enumerate(df.columns):
         for name, pattern in INFER_ORDER:
-            aggs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(pattern)).alias(f"{i}_{name}"))
+            aggs.append(F.count_if(misfit(F.col(c), name, pattern)).alias(f"{i}_{name}"))
     stats = df.agg(*aggs).first()
     types = {}
     for i, c in enumerate(df.columns):
@@ -48,16 +54,26 @@ def infer_text_types(df: DataFrame) -> dict:
     return types
 
 
+def _cast(c, data_type):
+    """``c`` as ``data_type``, null where it doesn't fit. Whole numbers may have a zero fraction (12.0)."""
+    if data_type.typeName() in ("long", "integer", "short", "byte"):
+        c = c.try_cast("decimal(38,10)")
+    return c.try_cast(data_type)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             na_values=MISSING_TOKENS) -> DataFrame:
+             na_values=MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV folder or file.
 
     Every field is first read as text and fields equal to a missing-value token become null.
     With a schema, each column is then cast with ``try_cast`` to its type (bad text becomes
     null). Without one, each column's type is inferred from its remaining values with
     :func:`infer_text_types` (one extra pass over the file) and applied the same way.
+
+    Large files are split between tasks. ``multi_line`` reads quoted fields that contain line breaks,
+    and then one task reads each whole file.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("ignoreLeadingWhiteSpace", "false") \
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line).option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false")
     tokens = list(na_values)
     if schema is None:
@@ -76,11 +92,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         if tokens:
             c = F.when(~c.isin(*tokens), c)
         if not isinstance(field.dataType, StringType):
-            # Whole numbers may be written with a zero fraction (12.0): go through decimal.
-            if field.dataType.typeName() in ("long", "integer", "short", "byte"):
-                c = c.try_cast("decimal(38,10)").try_cast(field.dataType)
-            else:
-                c = c.try_cast(field.dataType)
+            c = _cast(c, field.dataType)
         cols.append(c.alias(field.name))
     return source.select(*cols)
 
@@ -94,7 +106,7 @@ def _parse_type(name: str):
 
 
 def scan_csv_checked(spark: SparkSession, path: str, schema: StructType | None = None,
-                     na_values=MISSING_TOKENS) -> DataFrame:
+                     na_values=MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
     """:func:`scan_csv` with distinct errors, naming the path, for a missing and for an empty input.
 
     A file holding only a header is valid and gives zero rows.
@@ -107,7 +119,7 @@ def scan_csv_checked(spark: SparkSession, path: str, schema: StructType | None =
         raise
     if not probe.columns:
         raise CsvFileEmpty(f"CSV is empty: {path}")
-    return scan_csv(spark, path, schema, na_values)
+    return scan_csv(spark, path, schema, na_values, multi_line)
 
 
 # Stands for a quoted empty field while reading, so '' and null stay apart after a round trip.
@@ -132,7 +144,7 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv_folder` back with its schema (no token removal)."""
     df = (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_CSV_OPTIONS, multiLine=True)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", _EMPTY_MARK)

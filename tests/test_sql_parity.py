@@ -11,9 +11,15 @@ import pytest
 from orderlens.plans import jobs, runs, sql, upsert
 from tests.compare import diff
 
+
+def analysis_after_cleaning(spark, data_dir):
+    runs.cleaning_run(spark, data_dir)
+    return runs.analysis_run(spark, data_dir)
+
+
 CASES = [
-    ("clean_customers", jobs.clean_customers, sql.CLEAN_CUSTOMERS_SQL),
-    ("clean_orders", jobs.clean_orders, sql.CLEAN_ORDERS_SQL),
+    ("clean_customers", runs.clean_customers_table, sql.CLEAN_CUSTOMERS_SQL),
+    ("clean_orders", runs.clean_orders_table, sql.CLEAN_ORDERS_SQL),
     ("normalize_customer_text", jobs.normalize_customer_text, sql.NORMALIZE_CUSTOMER_TEXT_SQL),
     ("parse_signup_dates", jobs.parse_signup_dates, sql.PARSE_SIGNUP_DATES_SQL),
     ("parse_order_dates", jobs.parse_order_dates, sql.PARSE_ORDER_DATES_SQL),
@@ -57,7 +63,7 @@ CASES = [
     ("search_customer_name", jobs.search_customer_name, sql.SEARCH_CUSTOMER_NAME_SQL),
     ("sort_customer_records", jobs.sort_customer_records, sql.SORT_CUSTOMER_RECORDS_SQL),
     ("cleaning_run", runs.cleaning_run, sql.CLEANING_RUN_SQL),
-    ("analysis_run", runs.analysis_run, sql.ANALYSIS_RUN_SQL),
+    ("analysis_run", analysis_after_cleaning, sql.ANALYSIS_RUN_SQL),
     ("full_refresh", runs.full_refresh, sql.FULL_REFRESH_SQL),
     ("upsert_customers", upsert.upsert_customers, sql.UPSERT_CUSTOMERS_SQL),
 ]
