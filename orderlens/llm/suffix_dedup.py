@@ -54,26 +54,53 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found[begins], begins, np.append(begins[1:], len(found)) - 1
 
 
+def refine(rank: np.ndarray, places: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Split groups of places with one rank by ``key``, which sorts by rank first; return those still in a group.
+
+    A rank is the index of the group's first place in the order of all, so groups keep their order
+    and a place alone in its group needs no more sorting.
+    """
+    if not len(places):
+        return places
+    order = np.argsort(key)
+    places, key = places[order], key[order]
+    old, index = rank[places], np.arange(len(places))
+    begins = np.append(True, key[1:] != key[:-1])
+    old_begins = np.append(True, old[1:] != old[:-1])
+    first, old_first = (np.maximum.accumulate(np.where(b, index, 0)) for b in (begins, old_begins))
+    rank[places] = old + first - old_first
+    return places[~(begins & np.append(begins[1:], True))]
+
+
 def earlier_owner(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For each start in each text, the smallest owner of a text with the same ``LENGTH`` bytes."""
-    data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
-    size = len(data) - LENGTH
-    rank = np.zeros(len(data), np.int64)
-    for k in range(4):  # the order of prefixes of four bytes, then of 8, 16 and 32
-        rank[: len(data) - k] |= data[k:].astype(np.int64) << 8 * (3 - k)
-    rank = np.unique(rank, return_inverse=True)[1]
-    for depth in (4, 8, 16, 18):  # two prefixes of 32 bytes, 18 apart, cover 50
-        following = np.append(rank[depth:], np.zeros(depth, np.int64))
-        rank = np.unique(rank * len(data) + following, return_inverse=True)[1]
+    joined = b"".join(texts) + bytes(LENGTH)
     lengths = np.array([len(t) for t in texts])
     begins = np.cumsum(lengths) - lengths
-    valid = np.ones(size, bool)
+    # Prefixes double from 8 to 16 and 32 bytes; two of 32 bytes, 18 apart, cover 50. A step sorts only
+    # the places that later steps look at.
+    wanted = np.zeros(len(joined), bool)
+    wanted[: len(joined) - LENGTH] = True
     for i in range(1, LENGTH):
-        valid[begins + lengths - i] = False
-    owner, rank = np.repeat(owners, lengths), rank[:size]
-    least = np.full(len(data), np.iinfo(np.int64).max)
-    np.minimum.at(least, rank[valid], owner[valid])
-    return [least[rank[b : b + n - LENGTH + 1]] for b, n in zip(begins.tolist(), lengths.tolist())]
+        wanted[begins + lengths - i] = False
+    steps = [(18, wanted)]
+    for depth, following in ((16, 18), (8, 16), (0, 8)):
+        wanted = wanted.copy()
+        wanted[following:] |= steps[-1][1][:-following]
+        steps.append((depth, wanted))
+    rank = np.zeros(len(joined), np.int64)
+    places = np.flatnonzero(wanted)
+    places = refine(rank, places, np.ndarray(len(joined) - 7, ">u8", joined, 0, (1,))[places].astype(np.uint64))
+    for depth, wanted in steps[-2::-1]:
+        places = places[wanted[places]]
+        places = refine(rank, places, rank[places] * len(joined) + rank[places + depth])
+    owner = np.repeat(owners, lengths)
+    least = owner.copy()
+    if len(places):
+        groups = np.flatnonzero(np.append(True, np.diff(rank[places]) != 0))
+        smallest = np.minimum.reduceat(owner[places], groups)
+        least[places] = np.repeat(smallest, np.diff(np.append(groups, len(places))))
+    return [least[b : b + n - LENGTH + 1] for b, n in zip(begins.tolist(), lengths.tolist())]
 
 
 class Shard:
@@ -128,7 +155,12 @@ class Shard:
                 for i in np.flatnonzero(~removed).tolist():
                     at = bisect_left(self.known, (text[i : i + LENGTH], -1))
                     removed[i] = at < len(self.known) and self.known[at][0] == text[i : i + LENGTH] and self.known[at][1] < doc
-            edges = np.flatnonzero(np.diff(removed.astype(np.int8), prepend=0, append=0)).tolist()
+            count = np.count_nonzero(removed)
+            if not count:
+                continue
+            edges = [0, count]
+            if count < len(removed):
+                edges = np.flatnonzero(np.diff(removed.astype(np.int8), prepend=0, append=0)).tolist()
             for key, start in places:
                 self.out += [(doc, key, start + a, start + b - 1 + LENGTH) for a, b in zip(edges[::2], edges[1::2])]
         self.fresh, self.size = [], 0
