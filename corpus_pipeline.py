@@ -45,8 +45,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that similar shingle sets connect: that with the smallest id."""
-    return _without(docs, lambda rows: ngram_join.link_similar(rows, id_col=ROW).where(F.col(ROW) != F.col("component_id")))
+    """One document of each group that similar sets of five-word shingles connect: that with the smallest id."""
+    linked = lambda rows: ngram_join.link_similar(rows, percent=80, size=5, id_col=ROW)
+    return _without(docs, lambda rows: linked(rows).where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

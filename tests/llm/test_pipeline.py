@@ -24,6 +24,14 @@ def test_one_row_of_near_copies_stays_whatever_the_ids(spark, no_ids, scratch):
     assert kept(spark, corpus_pipeline.drop_near_copies, no_ids, scratch) == want
 
 
+def test_a_copy_with_an_added_paragraph_goes(spark, scratch):
+    """13 % of the longer text is new, which leaves 86 % of all five-word shingles shared."""
+    words = [f"w{i}" for i in range(115)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[50:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert kept(spark, corpus_pipeline.drop_near_copies, docs, scratch) == [rows[0], rows[2]]
+
+
 def test_only_toxic_rows_of_an_id_go(spark, no_ids, scratch, monkeypatch):
     """The made-up model finds nothing but the word "three" toxic."""
     model = toxicity.FactorizationMachine(-5.0, np.zeros(toxicity.TERMS), np.zeros((toxicity.TERMS, 0)))
