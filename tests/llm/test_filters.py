@@ -94,6 +94,30 @@ def test_one_value_replaced_by_two_is_not_the_same_question():
     assert not decontamination.compare(item.replace(b"40", b"55", 1), item)[2]
 
 
+def test_benchmark_items_of_all_kinds_are_found_as_they_are(spark):
+    """Made-up items: many numbers in a row, a first word that looks like a name after a label, few words, no spaces."""
+    items = [
+        "What is the median of the numbers 3, 8, 12, 15, 21, 30 and 44 in this list?", "What is the capital of France?",
+        "Who wrote Faust?", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f", "\u9996\u90fd\uff1f",
+    ]
+    docs = [(k, f"{before}{item} More text.") for k, item in enumerate(items) for before in ("", "Q: ", "Some text. Question: ")]
+    docs += [(9, "Paris is the capital of France."), (9, "Who wrote it?"), (9, "3, 8, 12, 15, 21, 30 and 44")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = spark.createDataFrame([(10 * n + k, text) for n, (k, text) in enumerate(docs)], "doc_id long, text string")
+    found = decontamination.find_contamination(texts, benchmark).collect()
+    want = {(10 * n + k, k) for n, (k, _) in enumerate(docs) if k < 9}
+    want |= {(10 * n + k, 4) for n, (k, text) in enumerate(docs) if items[4][:2] in text}
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert all(r.changed_values == 0 for r in found)
+
+
+def test_values_in_a_row_keep_their_places():
+    item = b"Sort the numbers 3, 8, 3, 15, 21, 30 and 44 in this list by size for me."
+    assert decontamination.compare(item.replace(b"the", b"all the"), item)[1:] == (0, True)
+    assert decontamination.compare(item.replace(b"3,", b"5,").replace(b"44", b"45"), item)[1:] == (2, True)
+    assert not decontamination.compare(item.replace(b"3,", b"5,", 1), item)[2]
+
+
 def test_benchmark_search_over_empty_tables(spark, no_docs, no_ids):
     no_items = spark.createDataFrame([], "item_id string, text string")
     assert decontamination.find_contamination(no_docs, no_items).collect() == []
