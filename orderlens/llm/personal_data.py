@@ -236,17 +236,23 @@ def default_model() -> Crf:
 
 
 def find_spans(texts: list[str], model: Crf) -> list[list[tuple[str, int, int, bool]]]:
-    """For each text ``(kind, start, end, by pattern)``; the model adds spans only where no pattern matched."""
+    """For each text ``(kind, start, end, by pattern)``; the model adds spans only in words that no pattern matched."""
     found = [[(*span, True) for span in pattern_spans(t)] for t in texts]
     runs, rows = [], []
     for i, text in enumerate(texts):
         taken = sorted((a, b) for _, a, b, _ in found[i])
         for run in _runs(text):
-            while taken and taken[0][1] <= run[0][0]:
-                taken.pop(0)
-            if not taken or taken[0][0] >= run[-1][1]:
-                runs.append((i, run))
-                rows += _features(text, run)
+            free: list[list[tuple[int, int]]] = [[]]
+            for a, b in run:
+                while taken and taken[0][1] <= a:
+                    taken.pop(0)
+                if not taken or taken[0][0] >= b:
+                    free[-1].append((a, b))
+                elif free[-1]:  # a matched value parts the words around it
+                    free.append([])
+            for part in filter(None, free):
+                runs.append((i, part))
+                rows += _features(text, part)
     if rows:
         labels = model.decode(model.scores(rows), np.array([len(run) for _, run in runs])).tolist()
         at = 0

@@ -52,6 +52,14 @@ def test_personal_data_keeps_base_spans_and_adds_others(spark, odd_folder, odd_r
     assert [s[:3] for s in personal_data.find_spans([text], personal_data.default_model())[0]] == [("phone", 12, 26)]
 
 
+def test_numbers_beside_matched_values_are_found():
+    """Made-up contact lines with one space between all values."""
+    for before, number, after in (("", "(826) 555-4081", " 190.137.223.204"), ("jo@x.com ", "555-010-7713", ""), ("10.0.0.25 ", "(826) 555-4081", " jo@x.com")):
+        spans = personal_data.find_spans([before + number + after], personal_data.default_model())[0]
+        assert ("phone", len(before), len(before + number), False) in spans
+        assert len(spans) == 1 + bool(before) + bool(after)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     """Three thousand labelled texts teach most of the words that mark a text, but not all."""
     folder = f"{data_root}/sf0.1"
