@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     byte_bpe,
+    chat_format,
     decontamination,
     exact_dedup,
     license_scan,
+    merkle_manifest,
     ngram_join,
     personal_data,
+    phrase_mining,
     suffix_dedup,
     token_counts,
     toxicity,
@@ -115,3 +118,32 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page's address."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two and three words that stand out, per language."""
+    return phrase_mining.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def manifest_check(manifest: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every document's place in a manifest and whether the document still agrees with it."""
+    checked = merkle_manifest.verify(manifest, docs)
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text to learn, both read back from the formatted conversations."""
+    done = chat_format.format_conversations(turns)
+    done = done.select("conv_id", chat_format.formatted(F.col("segments")).alias("formatted"), chat_format.loss_text(F.col("segments")).alias("loss"))
+    read = done.withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
