@@ -45,44 +45,40 @@ def _numbered(nodes: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
-def _hash_blocks(nodes: DataFrame) -> DataFrame:
+def _hash_blocks(nodes: DataFrame, levels: int) -> DataFrame:
     """Add ``top``, on a block's first row the digest of the whole block, and ``steps``, the siblings up to it."""
-    block = Window.partitionBy("group", F.expr(f"at div {BLOCK}")).orderBy("at")
-    rows, steps = nodes.withColumn("top", F.col("digest")), []
-    for level in range(LEVELS):
-        reach = FANOUT**level
-        slot = F.expr(f"at div {reach} % {FANOUT}")
-        is_node, several = F.col("at") % reach == 0, F.col("size") > reach
-        sides = {
-            "_lag2": F.when(slot == 2, F.lag("top", 2 * reach).over(block)),
-            "_lag1": F.when(slot >= 1, F.lag("top", reach).over(block)),
-            "_lead1": F.when(slot <= 1, F.lead("top", reach).over(block)),
-            "_lead2": F.when(slot == 0, F.lead("top", 2 * reach).over(block)),
-        }
-        before, after = F.concat_ws("", "_lag2", "_lag1"), F.concat_ws("", "_lead1", "_lead2")
-        parent = F.when(several, digest(F.col("top"), after)).otherwise(F.col("top"))
-        step = F.when(is_node & several, F.struct(before.alias("before"), after.alias("after")))
-        rows = rows.withColumns(sides).select(
-            *nodes.columns, *steps, step.alias(f"_step{level}"), F.when(F.col("at") % (reach * FANOUT) == 0, parent).alias("top")
-        )
-        steps.append(f"_step{level}")
+    own = [f"`{c}`" for c in nodes.columns]
+    block = f"PARTITION BY `group`, at div {BLOCK} ORDER BY at"
+    rows, steps = nodes.selectExpr(*own, "digest AS top"), []
+    for reach in (FANOUT**level for level in range(levels)):
+        near = lambda side, far, slots: f"if(at div {reach} % {FANOUT} {slots}, {side}(top, {far * reach}) OVER ({block}), NULL)"
+        rows = rows.selectExpr(
+            *own, *steps, "top",
+            f"concat_ws('', {near('lag', 2, '= 2')}, {near('lag', 1, '>= 1')}) AS before",
+            f"concat_ws('', {near('lead', 1, '<= 1')}, {near('lead', 2, '= 0')}) AS after",
+        )
+        step = f"if(at % {reach} = 0 AND size > {reach}, struct(before, after), NULL) AS step{reach}"
+        parent = f"if(size > {reach}, sha2(concat(top, after), 256), top)"
+        rows = rows.selectExpr(*own, *steps, step, f"if(at % {reach * FANOUT} = 0, {parent}, NULL) AS top")
+        steps.append(f"step{reach}")
     # A node's siblings are those of all leaves below it, which follow its row.
-    below = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spread = rows.select(*nodes.columns, "top", *(F.last(s, ignorenulls=True).over(below).alias(s) for s in steps))
-    return spread.select(*nodes.columns, "top", F.filter(F.array(*steps), lambda s: s.isNotNull()).alias("steps"))
+    below = f"({block} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    spread = rows.selectExpr(*own, "top", *(f"last({step}, true) OVER {below} AS {step}" for step in steps))
+    return spread.selectExpr(*own, "top", f"CAST(filter(array({', '.join(steps)}), s -> s IS NOT NULL) AS {_STEPS}) AS steps")
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """All passes from the leaves up, and the one digest that is left per group."""
-    passes = []
+    passes, largest = [], nodes.agg(F.max("size")).first()[0] or 1
     while True:
-        passes.append(save(_hash_blocks(nodes), "merkle-pass"))
-        tops = passes[-1].where(F.col("at") % BLOCK == 0)
-        nodes = tops.select(
-            "group", F.expr(f"at div {BLOCK}").alias("at"), F.expr(f"(size + {BLOCK - 1}) div {BLOCK}").alias("size"), F.col("top").alias("digest")
+        levels = next(level for level in range(LEVELS + 1) if FANOUT**level >= min(largest, BLOCK))
+        passes.append(save(_hash_blocks(nodes, levels), "merkle-pass"))
+        nodes = passes[-1].where(F.col("at") % BLOCK == 0).selectExpr(
+            "`group`", f"at div {BLOCK} AS at", f"(size + {BLOCK - 1}) div {BLOCK} AS size", "top AS digest"
         )
-        if tops.where(F.col("size") > BLOCK).isEmpty():
+        if largest <= BLOCK:
             return passes, nodes
+        largest = -(-largest // BLOCK)
 
 
 def _descend(passes: list[DataFrame], above: DataFrame) -> DataFrame:
