@@ -41,6 +41,11 @@ def parse_order_day(c) -> Column:
     return parse_day_first_of(c, ORDER_DATE_LAYOUTS)
 
 
+def utc_day(c) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def year_month(c) -> Column:
     """A date as ``yyyy-MM``; null stays null."""
     return F.date_format(_col(c), "yyyy-MM")

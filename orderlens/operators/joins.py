@@ -27,10 +27,16 @@ def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleaned orders with all details of their customer, each order exactly once.
 
     The cleaned customer table grows with the data, so no broadcast is forced. Adaptive execution
-    splits the partition of a large account on the order side and repeats the customer rows.
+    splits the partition of a large account on the order side and repeats the customer rows. Orders
+    without an id all take the one customer without an id and stay out of the shuffle.
     """
     details = [c for c in CUSTOMER_CLEAN_COLUMNS if c != "customer_id"]
-    joined = attach_customer_fields(orders, customers, details)
+    no_id = F.col("customer_id").isNull()
+    customer = customers.where(no_id).select(F.struct(*details)).scalar()
+    anonymous = orders.where(no_id).withColumn("_customer", customer)
+    anonymous = anonymous.select(*orders.columns, *[F.col("_customer")[c].alias(c) for c in details])
+    joined = orders.where(~no_id).join(customers.where(~no_id), "customer_id", "left").select(*anonymous.columns)
+    joined = joined.unionByName(anonymous)
     return joined.select(*ORDER_CLEAN_COLUMNS, *details, *[x for x in orders.columns if x not in ORDER_CLEAN_COLUMNS])
 
 

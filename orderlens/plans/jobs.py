@@ -9,7 +9,9 @@ top customers, whose few ids narrow the scan of the customer table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, cleaning, joins, quality, reports, views
+from orderlens.operators import (
+    approx, baskets, cleaning, forecasts, history, joins, quality, reports, revenue_checks, views,
+)
 from orderlens.sources.tables import load_table
 
 
@@ -227,6 +229,43 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_reconciliation(completed_lines(spark, data_dir), clean_customers(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_history(customer_records(spark, data_dir))
+
+
+def revenue_by_region_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_by_region_at_order(completed_lines(spark, data_dir), customer_history(spark, data_dir),
+                                              clean_customers(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bought_together(purchases(spark, data_dir), products(spark, data_dir))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.churn_risk(joins.attach_products(purchases(spark, data_dir), products(spark, data_dir)))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.revenue_forecast(monthly_category_revenue(spark, data_dir))
+
+
+def revenue_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.revenue_by_arrival(completed_lines(spark, data_dir))
+
+
+def overcounted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.overcounted_revenue(clean_orders(spark, data_dir), products(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.cohort_retention(completed_lines(spark, data_dir))
+
+
+def mend_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.mend_product_names(clean_orders(spark, data_dir), products(spark, data_dir))
+
+
 def customer_table(spark: SparkSession, data_dir: str, query: str = "", key: str = "total_spend",
                    direction: str = "desc") -> DataFrame:
     """Top customers with completed order counts and churn, searchable by name and sortable."""

@@ -422,3 +422,104 @@ SELECT * FROM ({CONFORM_CUSTOMER_RECORDS_SQL}) WHERE contains(lower(name), 'ka')
 SORT_CUSTOMER_RECORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, record_id ASC) AS BIGINT) AS position, *
 FROM ({CONFORM_CUSTOMER_RECORDS_SQL})"""
+
+# ---------------------------------------------------------------------------------------------
+# Customer history and what lies behind the revenue
+# ---------------------------------------------------------------------------------------------
+
+_HISTORY_CTE = """,
+versions AS (
+  SELECT * FROM customers_normalized WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY customer_id, loaded_at
+    ORDER BY signup_date DESC NULLS LAST, name ASC NULLS LAST, email ASC NULLS LAST, region ASC NULLS LAST,
+             source ASC NULLS LAST) = 1
+),
+changes AS (
+  SELECT * FROM versions
+  WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at)
+  QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+    OR email IS DISTINCT FROM lag(email) OVER w OR region IS DISTINCT FROM lag(region) OVER w
+),
+history AS (
+  SELECT customer_id, name, email, region, loaded_at AS valid_from,
+         lead(loaded_at) OVER (PARTITION BY customer_id ORDER BY loaded_at) AS valid_to
+  FROM changes
+)"""
+
+CUSTOMER_HISTORY_SQL = "WITH " + CUSTOMERS_NORMALIZED_CTE + _HISTORY_CTE + """
+SELECT *, valid_to IS NULL AS is_current FROM history"""
+
+REVENUE_BY_REGION_AT_ORDER_SQL = ENRICHED_CTE + _HISTORY_CTE + f"""
+SELECT region_at_order, region, CAST(count(order_id) AS BIGINT) AS num_orders, {_money('amount')} AS total_revenue
+FROM (
+  SELECT region, order_id, amount, CASE WHEN order_date IS NOT NULL THEN COALESCE(
+    (SELECT max_by(h.region, h.valid_from) FROM history h WHERE h.customer_id = c.customer_id
+     AND epoch_us(h.valid_from) < epoch_us(CAST(c.order_date + 1 AS TIMESTAMP))),
+    (SELECT min_by(h.region, h.valid_from) FROM history h WHERE h.customer_id = c.customer_id)) END AS region_at_order
+  FROM completed c)
+GROUP BY region_at_order, region"""
+
+BOUGHT_TOGETHER_SQL = ENRICHED_CTE + """,
+buyers AS (SELECT DISTINCT customer_id, product_name FROM completed WHERE customer_id IS NOT NULL AND product_name IS NOT NULL),
+sizes AS (SELECT product_name, count(*) AS size FROM buyers GROUP BY product_name),
+pairs AS (
+  SELECT a.product_name, b.product_name AS companion, count(*) AS common_buyers
+  FROM buyers a JOIN buyers b ON a.customer_id = b.customer_id AND a.product_name <> b.product_name GROUP BY ALL
+),
+rated AS (
+  SELECT p.*, common_buyers / (a.size + b.size - common_buyers) AS overlap
+  FROM pairs p JOIN sizes a USING (product_name) JOIN sizes b ON b.product_name = companion
+)
+SELECT product_name, CAST(row_number() OVER w AS INT) AS position, companion, common_buyers, overlap
+FROM rated
+WINDOW w AS (PARTITION BY product_name ORDER BY overlap DESC, companion)
+QUALIFY row_number() OVER w <= 10"""
+
+REVENUE_BY_ARRIVAL_SQL = ENRICHED_CTE + f""",
+arrived AS (
+  SELECT order_year_month, strftime(make_timestamp(epoch_us(ingested_at)), '%Y-%m') AS arrival_month,
+         count(order_id) AS num_orders, SUM(CAST(COALESCE(amount, 0) AS DECIMAL(38,10))) AS added
+  FROM completed WHERE order_year_month IS NOT NULL GROUP BY ALL
+)
+SELECT order_year_month, arrival_month, num_orders, CAST(added AS DOUBLE) AS added_revenue,
+       CAST(SUM(added) OVER (PARTITION BY order_year_month ORDER BY arrival_month) AS DOUBLE) AS known_revenue
+FROM arrived"""
+
+_CURRENT_CTE = """,
+flagged AS (
+  SELECT *, order_id IS NULL OR row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY ingested_at DESC NULLS LAST, customer_id ASC NULLS LAST, product ASC NULLS LAST, amount ASC NULLS LAST,
+             order_date ASC NULLS LAST, status ASC NULLS LAST, source_file ASC NULLS LAST) = 1 AS is_current
+  FROM orders_clean
+)"""
+
+OVERCOUNTED_REVENUE_SQL = ENRICHED_CTE + _CURRENT_CTE + f""",
+reported AS (
+  SELECT order_year_month, {_money('amount')} AS reported_revenue FROM completed
+  WHERE order_year_month IS NOT NULL GROUP BY order_year_month
+)
+SELECT order_year_month, any_value(reported_revenue) AS reported_revenue, {_money('amount')} AS order_revenue,
+       {_money('CASE WHEN is_current THEN amount END')} AS net_revenue
+FROM flagged JOIN reported USING (order_year_month) WHERE status = 'completed' GROUP BY order_year_month"""
+
+COHORT_RETENTION_SQL = ENRICHED_CTE + f""",
+bought AS (
+  SELECT *, min(order_year_month) OVER (PARTITION BY customer_id) AS cohort_month
+  FROM completed WHERE customer_id IS NOT NULL AND order_year_month IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY cohort_month)
+SELECT cohort_month,
+       CAST(date_diff('month', CAST(cohort_month || '-01' AS DATE), CAST(order_year_month || '-01' AS DATE)) AS INT) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention, {_money('amount')} AS total_revenue
+FROM bought JOIN sizes USING (cohort_month) GROUP BY cohort_month, order_year_month"""
+
+MEND_PRODUCT_NAMES_SQL = "WITH " + ORDERS_CLEAN_CTE + f"""
+SELECT product,
+       (SELECT min(product_name) FROM products p WHERE lower({_strip('product_name')}) = lower({_strip('o.product')})) AS suggestion,
+       count(*) AS num_orders, {_money("CASE WHEN status = 'completed' THEN amount END")} AS lost_revenue
+FROM orders_clean o
+WHERE product IS NOT NULL AND product NOT IN (SELECT product_name FROM products WHERE product_name IS NOT NULL)
+GROUP BY product"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.dates import utc_day
 from orderlens.operators import cleaning
 from orderlens.plans.warehouse import Warehouse, default_root, new_run_id, read_table_folder
 from orderlens.sources.tables import load_table
@@ -52,7 +53,7 @@ def run_upsert(spark: SparkSession, records: DataFrame, root: str, days_per_step
     ``max_steps`` bounds the work of one call (a later call resumes where it stopped).
     """
     wh = Warehouse(spark, root)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))  # in UTC, whatever the session's zone
+    day = utc_day("loaded_at")
     span = records.agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("rows")).first()
     done = merged_through(wh)
     if span["rows"]:

@@ -63,6 +63,13 @@ def default_root(spark: SparkSession, data_dir: str, job: str = "warehouse") ->
     return f"{shared_root(spark)}/orderlens/{job}/{key}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back, so later steps don't recompute it."""
+    path = f"{shared_root(df.sparkSession)}/orderlens/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -105,6 +112,11 @@ class Warehouse:
         )
         return {r.output_name: (r.v.run_id, r.v.path, r.v.row_count) for r in latest.collect()}
 
+    def read_all(self, name: str, schema: StructType) -> DataFrame:
+        """All committed versions of ``name`` together, for outputs that grow by what each run adds."""
+        paths = [row.path for row in self.manifest().where(F.col("output_name") == name).select("path").distinct().collect()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read the current version of ``name``; distinct errors, naming it, when missing or empty."""
         entry = self.current().get(name)

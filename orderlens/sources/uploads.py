@@ -132,6 +132,27 @@ def as_order_records(accepted: DataFrame) -> DataFrame:
     )
 
 
+def as_customer_records(accepted: DataFrame) -> DataFrame:
+    """Accepted customer upload rows in the raw customer table's layout; they carry no source and no load time."""
+    return accepted.select(
+        "customer_id", "name", "email", "region", "signup_date",
+        F.lit(None).cast("string").alias("source"), F.lit(None).cast("timestamp").alias("loaded_at"),
+    )
+
+
+def replace_products(products: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The product list after uploaded product rows replaced those of the same id or were added.
+
+    Of several rows for one id the last line of the last file counts, file names compared by code point.
+    Rows without an id are left out.
+    """
+    values = F.struct("product_name", "category", "unit_price")
+    latest = accepted.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.max_by(values, F.struct("file_name", "line_no")).alias("p")
+    ).select("product_id", "p.*")
+    return products.join(latest, "product_id", "left_anti").select(*latest.columns).unionByName(latest)
+
+
 def check_upload_files(lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """One row per file: kind, whether the header starts with the expected columns, and line counts.
 

@@ -65,6 +65,13 @@ CASES = [
     ("cleaning_run", runs.cleaning_run, sql.CLEANING_RUN_SQL),
     ("analysis_run", analysis_after_cleaning, sql.ANALYSIS_RUN_SQL),
     ("full_refresh", runs.full_refresh, sql.FULL_REFRESH_SQL),
+    ("customer_history", jobs.customer_history, sql.CUSTOMER_HISTORY_SQL),
+    ("revenue_by_region_at_order", jobs.revenue_by_region_at_order, sql.REVENUE_BY_REGION_AT_ORDER_SQL),
+    ("bought_together", jobs.bought_together, sql.BOUGHT_TOGETHER_SQL),
+    ("revenue_by_arrival", jobs.revenue_by_arrival, sql.REVENUE_BY_ARRIVAL_SQL),
+    ("overcounted_revenue", jobs.overcounted_revenue, sql.OVERCOUNTED_REVENUE_SQL),
+    ("cohort_retention", jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
+    ("mend_product_names", jobs.mend_product_names, sql.MEND_PRODUCT_NAMES_SQL),
     ("upsert_customers", upsert.upsert_customers, sql.UPSERT_CUSTOMERS_SQL),
 ]
 
