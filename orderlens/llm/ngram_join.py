@@ -1,17 +1,20 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity, exactly.
 
-All n-grams have one global order, rare ones first. Two sets as similar as asked share an n-gram
-among the first few of each, so only documents that share such a rare n-gram can link. Those whose
-n-gram counts by hash value don't rule that out are gathered in candidate groups, and each group's
-ordered sets go into a prefix tree: sets with the same beginning are compared once for that
-beginning, and a branch is left as soon as what remains of it can't reach the overlap needed. Groups
-over a size limit are compared block against block.
+All n-grams have one global order, rare ones first. Every set is dealt by hash into more parts than two
+sets as similar as asked can differ in n-grams, so such sets have a part in common, whole. Unrelated texts
+that share a passage differ in every part. Documents with a common part whose n-gram counts by hash
+value don't rule out a link are gathered in candidate groups, and each group's ordered sets go into a
+prefix tree: sets with the same beginning are compared once for that beginning, and a branch is left as
+soon as what remains of it can't reach the overlap needed. Groups over a size limit are compared
+block against block.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +97,54 @@ def ordered_set(text: bytes | None, size: int, levels: np.ndarray) -> np.ndarray
     return np.sort(levels[found & (SLOTS - 1)] << 56 | found)
 
 
+@cache
+def _part_load(percent: int) -> float:
+    """The most n-grams per part that leave more parts with two or more than two similar sets can differ in."""
+    differ = 1.05 * 2 * (100 - percent) / (100 + percent)
+    loads = np.arange(0.5, 200, 0.05)
+    return float(loads[(1 - np.exp(-loads) * (1 + loads)) / loads > differ].max(initial=2))
+
+
+def shared_keys(tokens: np.ndarray, percent: int) -> list[int]:
+    """Keys of an ordered set, one of which it has in common with every set that is similar enough.
+
+    A key stands for all n-grams of one part, two at least: single ones are shared by chance too often.
+    Sets in one range of sizes are dealt into the same number of parts; a set near the upper end is also
+    dealt like those in the next range. Small sets may fill so few parts that a common one isn't
+    certain. They also get their rarest n-grams as keys, of which two similar sets always share one.
+    """
+    size = len(tokens)
+    if not size:
+        return []
+    ratio, keys, sure = (100 / percent) ** 2, [], True
+    hashes = (tokens & _HASH).view(np.uint64)
+    mixed = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(0x9E3779B97F4A7C15)
+    step = int(math.log(size) / math.log(ratio)) if percent < 100 else 0
+    ranges = [k for k in range(max(step - 1, 0), step + 3) if _start(k + 1, ratio) > size] if percent < 100 else []
+    for k in ranges[:2]:
+        partner = min(size * 100 // percent, _start(k + 1, ratio) - 1)
+        if partner < _start(k, ratio):
+            break
+        count = int(_start(k + 1, ratio) / _part_load(percent)) + 1
+        part = mixed % np.uint64(count)
+        order = np.argsort(part, kind="stable")
+        first = np.flatnonzero(np.diff(part[order], prepend=np.uint64(count)))
+        total = np.add.reduceat((mixed ^ (mixed >> np.uint64(31)))[order] * np.uint64(0xBF58476D1CE4E5B9), first)
+        filled = np.diff(first, append=size) > 1
+        total = (total + part[order][first])[filled] * np.uint64(0x94D049BB133111EB) + np.uint64(count)
+        keys += (total ^ (total >> np.uint64(32))).view(np.int64).tolist()
+        sure &= (100 + percent) * len(total) > (100 - percent) * (size + partner)
+    if not (sure and ranges):
+        keys += tokens[: size - -(-percent * size // 100) + 1].tolist()
+    return keys
+
+
+@cache
+def _start(k: int, ratio: float) -> int:
+    """The smallest set size of the ``k``-th range."""
+    return math.ceil(ratio**k - 1e-9)
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
 
@@ -187,7 +238,7 @@ def _profile(tokens: np.ndarray) -> bytes:
 
 
 def _possible_links(postings: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect the sets of one rare n-gram wherever their profiles allow the similarity asked.
+    """Edges that connect the sets with one common key wherever their profiles allow the similarity asked.
 
     Profiles differ by no more than the sets do, so no similar pair is ruled out. Each set is compared
     with those not yet connected, which are few when many sets are alike.
@@ -275,10 +326,10 @@ def link_similar(
 
     def describe(batch: pa.RecordBatch) -> list:
         sets = [ordered_set(t, size, levels.value) for t in batch.column(1).to_pylist()]
-        rare = [s[: len(s) - -(-percent * len(s) // 100) + 1].tolist() if len(s) else [] for s in sets]
-        return [batch.column(0), [len(s) for s in sets], [_digest(s) for s in sets], [_profile(s) for s in sets], pa.array(rare, pa.list_(pa.int64()))]
+        keys = pa.array([shared_keys(s, percent) for s in sets], pa.list_(pa.int64()))
+        return [batch.column(0), [len(s) for s in sets], [_digest(s) for s in sets], [_profile(s) for s in sets], keys]
 
-    columns = [("id", id_type), ("n_shingles", "bigint"), ("digest", "binary"), ("profile", "binary"), ("rare", "array<bigint>")]
+    columns = [("id", id_type), ("n_shingles", "bigint"), ("digest", "binary"), ("profile", "binary"), ("keys", "array<bigint>")]
     rows = map_slices(texts, "text", describe, columns).withColumn("row", F.monotonically_increasing_id())
     rows = save(rows, "ngram-sets")
     classes = save(
@@ -286,9 +337,9 @@ def link_similar(
     )
     nodes = rows.join(classes.select(F.col("node").alias("row")), "row")
 
-    tokens = nodes.select("row", F.explode("rare").alias("token"))
+    tokens = nodes.select("row", F.explode("keys").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("b < last")
-    postings = save(tokens.join(shared.select("token"), "token"), "rare-ngrams").join(nodes.select("row", "n_shingles", "profile"), "row")
+    postings = save(tokens.join(shared.select("token"), "token"), "shared-keys").join(nodes.select("row", "n_shingles", "profile"), "row")
     candidates = connected_components(_possible_links(postings, percent))
     candidates = candidates.select(F.col("node").alias("row"), F.col("root").alias("group")).join(
         nodes.select("row", "id", "digest", "n_shingles"), "row"

@@ -59,7 +59,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all pattern matches, by kind and then position."""
     found = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = (part.lstrip("0") for part in m[0].split("."))
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):

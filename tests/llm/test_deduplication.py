@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
+
 from orderlens.llm import exact_dedup, ngram_join, queries, suffix_dedup
 
 
@@ -126,3 +129,29 @@ def test_empty_tables_and_odd_ids(no_docs, no_ids):
     kept = [r for r in exact_dedup.exact_copies(no_ids).collect() if r.kept]
     assert sorted(r.doc_id for r in kept) == [3, 7, 7]
     assert {r.component_id for r in ngram_join.link_similar(no_ids).collect() if r.n_shingles == 2} == {7}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_similar_sets_share_a_key(percent):
+    """Pairs at the very limit of the similarity asked, small and large."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 41), 100, 333, 2000]:
+        for _ in range(20):
+            tokens = np.unique(rng.integers(0, 1 << 56, size))
+            gone = rng.integers(0, size * (100 - percent) // 100 + 1)
+            kept = rng.permutation(tokens)[gone:]
+            more = rng.integers(0, 1 << 56, max(len(kept) * 100 // percent - size, 0))
+            other = np.unique(np.concatenate([kept, more]))
+            if 100 * len(kept) >= percent * len(np.union1d(tokens, other)):
+                assert set(ngram_join.shared_keys(tokens, percent)) & set(ngram_join.shared_keys(other, percent)), size
+
+
+def test_unrelated_long_texts_with_a_common_passage_share_no_key():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 1 << 56, 300)
+    seen = set()
+    for _ in range(60):
+        tokens = np.unique(np.concatenate([passage, rng.integers(0, 1 << 56, rng.integers(3000, 9000))]))
+        keys = set(ngram_join.shared_keys(tokens, 80))
+        assert len(seen & keys) <= 10
+        seen |= keys

@@ -37,6 +37,16 @@ def test_random_texts_have_the_spans_of_the_plain_patterns():
             assert personal_data.pattern_spans(text) == plain_spans(text), text
 
 
+def test_zeros_before_an_address_part():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"1.2.3.{zeros} 1.2.3.{zeros}256") == [("ip", 0, 5006)]
+
+
+def test_personal_data_of_no_rows_and_of_null_and_repeated_ids(spark, no_docs, no_ids):
+    assert personal_data.find_personal_data(no_docs).collect() == []
+    assert sorted(str(r[0]) for r in personal_data.find_personal_data(no_ids).collect()) == ["3", "7", "7", "7", "None", "None"]
+
+
 def test_personal_data_keeps_base_spans_and_adds_others(spark, odd_folder, odd_rows):
     got = {r.doc_id: r for r in queries.document_personal_data(spark, odd_folder).collect()}
     assert len(got) == len(odd_rows)
