@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_slices
@@ -337,9 +337,10 @@ def link_similar(
     )
     nodes = rows.join(classes.select(F.col("node").alias("row")), "row")
 
+    # One shuffle by key both counts a key's rows and keeps them.
     tokens = nodes.select("row", F.explode("keys").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("b < last")
-    postings = save(tokens.join(shared.select("token"), "token"), "shared-keys").join(nodes.select("row", "n_shingles", "profile"), "row")
+    shared = tokens.withColumn("rows", F.count("*").over(Window.partitionBy("token"))).where("rows > 1").select("row", "token")
+    postings = save(shared, "shared-keys").join(nodes.select("row", "n_shingles", "profile"), "row")
     candidates = connected_components(_possible_links(postings, percent))
     candidates = candidates.select(F.col("node").alias("row"), F.col("root").alias("group")).join(
         nodes.select("row", "id", "digest", "n_shingles"), "row"

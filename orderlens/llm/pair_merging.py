@@ -52,13 +52,22 @@ def merge(symbols: list[int], pairs: dict[int, int]) -> int:
 
 
 class Cache(dict):
-    """Results by piece; emptied when full, so that a worker's memory stays bounded."""
+    """Results by piece; emptied when full, so that a worker's memory stays bounded.
+
+    Workers live through many steps. The cache of an earlier step is emptied when another one fills.
+    """
+
+    filling: Cache | None = None
 
     def __init__(self, make: Callable[[str], object], entries: int = CACHE_ENTRIES):
         super().__init__()
         self.make, self.entries = make, entries
 
     def __missing__(self, piece: str):
+        if Cache.filling is not self:
+            if Cache.filling is not None:
+                Cache.filling.clear()
+            Cache.filling = self
         if len(self) >= self.entries:
             self.clear()
         found = self.make(piece)
