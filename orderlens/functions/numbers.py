@@ -10,6 +10,10 @@ from orderlens.functions.text import WHITE_SPACE_CLASS
 STRICT_NUMBER_IN_SPACE = (
     f"^{WHITE_SPACE_CLASS}*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE_CLASS}*$"
 )
+# An amount as people type it, inside optional white space: '$1,234.50', '-$5', '$-5', '1234.5'.
+TYPED_AMOUNT_IN_SPACE = (
+    f"^{WHITE_SPACE_CLASS}*(?:-?\\$?|\\$-)(?:[0-9]+|[0-9]{{1,3}}(?:,[0-9]{{3}})+)(?:\\.[0-9]+)?{WHITE_SPACE_CLASS}*$"
+)
 # What the lenient reader accepts once everything but digits, '.' and '-' is removed.
 LOOSE_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -35,6 +39,14 @@ def parse_strict_number(c) -> Column:
     return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
+def parse_typed_amount(c) -> Column:
+    """Parse an amount that may carry a dollar sign and commas between all groups of three digits.
+
+    '$1,234.50' -> 1234.5, '-$5' -> -5; '1,23', '12d' and numbers too large for a double are null.
+    """
+    return parse_strict_number(F.when(_col(c).rlike(TYPED_AMOUNT_IN_SPACE), F.regexp_replace(_col(c), "[$,]", "")))
+
+
 def parse_loose_number(c) -> Column:
     """The dashboard's lenient reading: keep digits, '.' and '-', then parse; failure or null is 0.
 

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.views import global_positions
+from orderlens.plans.warehouse import written_once
 
-def bought_together(completed: DataFrame, products: DataFrame, k: int = 10, block: int = 200) -> DataFrame:
-    """For every product, the ``k`` products whose buyers overlap most with its own.
 
-    ``overlap`` is the share of customers who bought both among those who bought either. Every product
-    name is known by one number while pairs are counted. A customer who bought more than ``block``
-    products is split into blocks of products, and every two blocks meet as a join key of their own,
-    so no task pairs all of such a customer's products.
-    """
-    names = products.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(F.min("product_id").alias("item"))
-    bought = completed.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("product").alias("product_name"))
-    buyers = bought.distinct().join(names, "product_name").select("customer_id", "item")
+def common_buyers(buyers: DataFrame, block: int = 200) -> DataFrame:
+    """``a, b, common_buyers`` for every two items (``a < b``) that share a customer; ``buyers`` has distinct rows.
 
+    A customer who bought more than ``block`` products is split into blocks of products, and every two
+    blocks meet as a join key of their own, so no task pairs all of such a customer's products.
+    """
     blocks = F.ceil(F.count("*").over(Window.partitionBy("customer_id")) / block)
     dealt = buyers.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")))
     first = dealt.select("customer_id", F.col("item").alias("a"), F.col("own").alias("low"),
@@ -23,7 +20,24 @@ def bought_together(completed: DataFrame, products: DataFrame, k: int = 10, bloc
     second = dealt.select("customer_id", F.col("item").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("low"),
                           F.col("own").alias("high"))
     met = first.join(second, ["customer_id", "low", "high"]).where("low < high OR a < b")
-    pairs = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("common_buyers"))
+    return met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("common_buyers"))
+
+
+def listed_items(products: DataFrame) -> DataFrame:
+    """Every listed product name with one number, its smallest product id."""
+    return products.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(F.min("product_id").alias("item"))
+
+
+def bought_together(completed: DataFrame, products: DataFrame, k: int = 10, block: int = 200) -> DataFrame:
+    """For every product, the ``k`` products whose buyers overlap most with its own.
+
+    ``overlap`` is the share of customers who bought both among those who bought either. Every product
+    name is known by one number while pairs are counted.
+    """
+    names = listed_items(products)
+    bought = completed.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("product").alias("product_name"))
+    buyers = bought.distinct().join(names, "product_name").select("customer_id", "item")
+    pairs = common_buyers(buyers, block)
 
     sizes = buyers.groupBy("item").agg(F.count("*").alias("size")).join(names, "item")
     sides = [sizes.select(F.col("item").alias(c), F.col("size").alias(f"{c}_size"), F.col("product_name").alias(f"{c}_name")) for c in "ab"]
@@ -38,3 +52,43 @@ def bought_together(completed: DataFrame, products: DataFrame, k: int = 10, bloc
     return rows.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
         "product_name", "position", "companion", "common_buyers", "overlap"
     )
+
+
+def recommend_products(completed: DataFrame, products: DataFrame, before, k: int = 10, companions: int = 200,
+                       prior: float = 5.0) -> DataFrame:
+    """For every customer with orders before the day ``before``, the ``k`` likeliest products not bought yet.
+
+    A product's score adds up, over the products that the customer has, the share of their other buyers
+    who bought it too. Each share is drawn towards the product's share among all customers, as if
+    ``prior`` more buyers behaved like the average. Every product passes on its ``companions`` most
+    frequent companions; beyond them only the average counts, so the most bought products that the
+    customer lacks fill the list. A customer with n products can lack ``k`` of the first n + k at the
+    latest, so no more of them are looked at.
+    """
+    bought = completed.where(F.col("customer_id").isNotNull() & (F.col("order_date") < before))
+    bought = bought.select("customer_id", F.col("product").alias("product_name")).distinct()
+    names = written_once(listed_items(products), "listed-products")
+    buyers = written_once(bought.join(names, "product_name").select("customer_id", "item"), "buyers")
+    customers = F.lit(float(buyers.select("customer_id").distinct().count() or 1))
+
+    sizes = buyers.groupBy("item").agg(F.count("*").alias("size")).withColumn("share", F.col("size") / customers)
+    sizes = global_positions(sizes, [(F.col("size"), False), (F.col("item"), True)]).withColumnRenamed("position", "place")
+    pairs = common_buyers(buyers)
+    both_ways = pairs.select("common_buyers", F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other")),
+                                                                F.struct(F.col("b").alias("item"), F.col("a").alias("other")))).alias("p"))
+    closest = Window.partitionBy("item").orderBy(F.desc("common_buyers"), "other")
+    near = both_ways.select("p.*", "common_buyers").withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= companions)
+    near = near.join(sizes, "item").select("item", "other", (F.col("common_buyers") / (F.col("size") + prior)).alias("score"))
+
+    found = buyers.join(near, "item").groupBy("customer_id", F.col("other").alias("item")).agg(F.sum("score").alias("score"))
+    average = buyers.join(sizes, "item").groupBy("customer_id").agg(
+        F.count("*").alias("owned"), F.sum(prior / (F.col("size") + prior)).alias("weight")
+    )
+    popular = average.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("place"))
+    popular = popular.join(sizes, "place").select("customer_id", "item", F.lit(0.0).alias("score"))
+    candidates = found.unionByName(popular).groupBy("customer_id", "item").agg(F.sum("score").alias("score"))
+    lacking = candidates.join(buyers, ["customer_id", "item"], "left_anti").join(average, "customer_id").join(sizes, "item")
+    scored = lacking.withColumn("score", F.col("score") + F.col("weight") * F.col("share"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    top = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return top.join(names, "item").select("customer_id", "position", "product_name")

@@ -119,14 +119,14 @@ def product_medians(parsed: DataFrame, buckets: int = 64) -> DataFrame:
     return median_from_weights(value_weights(keyed, "product", "amount"), "product", "amount", buckets=buckets)
 
 
-def fill_amounts(parsed: DataFrame, medians: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
+def fill_amounts(parsed: DataFrame, medians: DataFrame, keep_fill_flag: bool = False, keep=()) -> DataFrame:
     """Fill null amounts with the product's median (``medians``: product, median).
 
     Only rows without an amount meet the medians; the others pass by without a shuffle. With
     ``keep_fill_flag`` the rows also carry ``amount_imputed``, true where the amount was missing
-    and a median filled it.
+    and a median filled it. ``keep`` names other columns of ``parsed`` to pass on.
     """
-    columns = [*ORDER_CLEAN_COLUMNS, *(["amount_imputed"] if keep_fill_flag else [])]
+    columns = [*ORDER_CLEAN_COLUMNS, *keep, *(["amount_imputed"] if keep_fill_flag else [])]
     known = parsed.where(F.col("amount").isNotNull()).withColumn("amount_imputed", F.lit(False))
     m = medians.select(F.col("product").alias("_m_product"), F.col("median").alias("_median"))
     missing = parsed.where(F.col("amount").isNull()).join(m, F.col("product") == F.col("_m_product"), "left")
@@ -134,11 +134,17 @@ def fill_amounts(parsed: DataFrame, medians: DataFrame, keep_fill_flag: bool = F
     return known.select(*columns).unionByName(filled.select(*columns))
 
 
-def clean_orders(records: DataFrame, buckets: int = 64, keep_fill_flag: bool = False) -> DataFrame:
+def clean_orders(records: DataFrame, buckets: int = 64, keep_fill_flag: bool = False, keep=()) -> DataFrame:
     """Cleaned order rows: parsed dates and amounts, keyless rows dropped, missing amounts filled
-    with the exact per-product median over all kept rows (any status), statuses normalised."""
+    with the exact per-product median over all kept rows (any status), statuses normalised.
+    ``keep`` names further columns of ``records`` to pass on."""
     parsed = parse_order_fields(records)
-    return fill_amounts(parsed, product_medians(parsed, buckets), keep_fill_flag)
+    return fill_amounts(parsed, product_medians(parsed, buckets), keep_fill_flag, keep)
+
+
+def clean_orders_with_texts(records: DataFrame) -> DataFrame:
+    """Cleaned orders with ``amount_text``, the amount as it was typed (null if missing), and ``amount_imputed``."""
+    return clean_orders(records.withColumn("amount_text", F.col("amount")), keep_fill_flag=True, keep=("amount_text",))
 
 
 def product_median_amounts(records: DataFrame, buckets: int = 64) -> DataFrame:

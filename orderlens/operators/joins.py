@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, ORDER_CLEAN_COLUMNS
+from orderlens.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, ORDER_CLEAN_COLUMNS, keep_first_per_key
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
 
@@ -51,6 +51,11 @@ def attach_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*orders.columns, *PRODUCT_COLUMNS)
 
 
+def one_listing_per_name(products: DataFrame) -> DataFrame:
+    """The listing with the smallest product id of every product name, so that no order meets two."""
+    return keep_first_per_key(products, "product_name", [F.col(c).asc_nulls_last() for c in ("product_id", "category", "unit_price")])
+
+
 def enrich_orders(orders_clean: DataFrame, customers_clean: DataFrame, products: DataFrame) -> DataFrame:
     """The wide fact table: cleaned orders, then customer details, then product details."""
     return attach_products(attach_customers(orders_clean, customers_clean), products)

@@ -11,7 +11,7 @@ from orderlens.operators.joins import completed_orders
 RESENT_TIES = ("customer_id", "product", "amount", "order_date", "status", "source_file")
 
 
-def flag_current(orders: DataFrame) -> DataFrame:
+def flag_current(orders: DataFrame, ties=RESENT_TIES) -> DataFrame:
     """Add ``is_current``: of the rows of one order id, the one that arrived last; rows without an id all are.
 
     Ties go to the row with the smallest other values. Rows without an id are spread by their
@@ -19,7 +19,7 @@ def flag_current(orders: DataFrame) -> DataFrame:
     """
     spread = F.when(F.col("order_id").isNull(), F.xxhash64(*RESENT_TIES, "ingested_at"))
     latest = Window.partitionBy("order_id", spread).orderBy(
-        F.col("ingested_at").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in RESENT_TIES)
+        F.col("ingested_at").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ties)
     )
     return orders.withColumn("_rank", F.row_number().over(latest)).withColumn(
         "is_current", F.col("order_id").isNull() | (F.col("_rank") == 1)
@@ -44,6 +44,26 @@ def overcounted_revenue(orders_clean: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def status_changes(orders_clean: DataFrame) -> DataFrame:
+    """How orders changed status when they were sent again: how often, after how many days, for what amount.
+
+    The versions of an order follow each other by arrival; of rows that arrived at one moment, the one
+    with the smallest values counts. Only versions that begin a new status are looked at, so the time
+    runs from the first version with the old status. One shuffle by order serves all windows.
+    """
+    rows = orders_clean.where(F.col("order_id").isNotNull()).repartition("order_id")
+    moment = Window.partitionBy("order_id", "ingested_at").orderBy(*(F.col(c).asc_nulls_last() for c in RESENT_TIES))
+    versions = rows.withColumn("_rank", F.row_number().over(moment)).where("_rank = 1")
+    in_order = Window.partitionBy("order_id").orderBy("ingested_at")
+    state = F.struct("status")
+    starts = versions.withColumn("_before", F.lag(state).over(in_order)).where(~state.eqNullSafe(F.col("_before")))
+    since = F.lag("ingested_at").over(in_order)
+    days = (F.unix_micros("ingested_at") - F.unix_micros("_since")) / 86_400_000_000
+    return starts.withColumn("_since", since).where(F.col("_before").isNotNull()).groupBy(
+        F.col("_before.status").alias("from_status"), F.col("status").alias("to_status")
+    ).agg(F.count("*").alias("num_changes"), F.avg(days).alias("avg_days"), money_sum("amount").alias("total_amount"))
+
+
 def revenue_by_arrival(lines: DataFrame) -> DataFrame:
     """Completed revenue per order month and month of arrival (UTC), with the running total known by then."""
     arrived = lines.where(F.col("order_year_month").isNotNull()).groupBy(

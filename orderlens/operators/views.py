@@ -8,7 +8,7 @@ and number them, all as column expressions over the whole table.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_label_day
+from orderlens.functions.dates import month_label_day, year_month
 from orderlens.functions.numbers import parse_loose_number
 from orderlens.plans.warehouse import new_run_id, shared_root
 
@@ -69,9 +69,9 @@ def _report(records: DataFrame, report: str) -> DataFrame:
     return records.where(F.col("report") == F.lit(report))
 
 
-def conform_revenue_records(records: DataFrame) -> DataFrame:
+def conform_revenue_records(records: DataFrame, keep=("record_id",)) -> DataFrame:
     return conform_columns(_report(records, "revenue"), REVENUE_FIELDS,
-                           text_fields=("month",), number_fields=("revenue",))
+                           text_fields=("month",), number_fields=("revenue",), keep=keep)
 
 
 def conform_customer_records(records: DataFrame) -> DataFrame:
@@ -79,14 +79,48 @@ def conform_customer_records(records: DataFrame) -> DataFrame:
                            text_fields=("name", "region", "churn"), number_fields=("total_spend", "order_count"))
 
 
-def conform_category_records(records: DataFrame) -> DataFrame:
+def conform_category_records(records: DataFrame, keep=("record_id",)) -> DataFrame:
     return conform_columns(_report(records, "categories"), CATEGORY_FIELDS,
-                           text_fields=("category",), number_fields=("revenue",))
+                           text_fields=("category",), number_fields=("revenue",), keep=keep)
 
 
-def conform_region_records(records: DataFrame) -> DataFrame:
+def conform_region_records(records: DataFrame, keep=("record_id",)) -> DataFrame:
     return conform_columns(_report(records, "regions"), REGION_FIELDS,
-                           text_fields=("region",), number_fields=("revenue", "orders"))
+                           text_fields=("region",), number_fields=("revenue", "orders"), keep=keep)
+
+
+def dashboard_feed_check(records: DataFrame, monthly: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """What every dashboard producer last served per month, category and region, beside the reports' figures.
+
+    A producer is held against every label of each report that it has served at all. Months are compared
+    as ``yyyy-MM``; a category that is null or empty counts as ''. Of several records for one label the
+    latest fetched counts. ``agrees`` allows for less than a cent of difference.
+    """
+    keep = ("report", "producer", "fetched_at", "record_id")
+    revenue = conform_revenue_records(records, keep).withColumn("month", year_month(month_label_day("month"))).where("month IS NOT NULL")
+    served = None
+    figures = None
+    for rows, label, report, name, column in (
+        (revenue, "month", monthly, "revenue", "order_year_month"),
+        (conform_category_records(records, keep), "category", categories, "categories", "category"),
+        (conform_region_records(records, keep), "region", regions, "regions", "region"),
+    ):
+        rows = rows.select(*keep, F.col(label).alias("label"), "revenue")
+        held = report.groupBy(F.lit(name).alias("report"), F.coalesce(column, F.lit("")).alias("label")).agg(
+            F.sum("total_revenue").alias("report_revenue")
+        )
+        served = rows if served is None else served.unionByName(rows)
+        figures = held if figures is None else figures.unionByName(held)
+    latest = served.groupBy("report", "producer", "label").agg(F.max(F.struct("fetched_at", "record_id", "revenue")).alias("_last"))
+    expected = records.select("report", "producer").distinct().join(figures, "report")
+    both = latest.select("report", "producer", "label", F.col("_last.revenue").alias("served_revenue")).unionByName(
+        expected, allowMissingColumns=True
+    )
+    checked = both.groupBy("report", "producer", "label").agg(
+        F.max("served_revenue").alias("served_revenue"), F.max("report_revenue").alias("report_revenue")
+    )
+    close = F.abs(F.col("served_revenue") - F.col("report_revenue")) < 0.01
+    return checked.withColumn("agrees", F.coalesce(close, F.lit(False)))
 
 
 def _field_rows(records: DataFrame, fields) -> DataFrame:

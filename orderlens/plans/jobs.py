@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import (
-    approx, baskets, cleaning, forecasts, history, joins, quality, reports, revenue_checks, views,
+    approx, baskets, cleaning, forecasts, history, joins, mending, people, quality, reports, revenue_checks, views,
 )
 from orderlens.sources.tables import load_table
 
@@ -266,6 +266,27 @@ def mend_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_checks.mend_product_names(clean_orders(spark, data_dir), products(spark, data_dir))
 
 
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.status_changes(clean_orders(spark, data_dir))
+
+
+def mend_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mending.mend_amounts(cleaning.clean_orders_with_texts(order_records(spark, data_dir)))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.merge_duplicate_customers(customer_records(spark, data_dir))
+
+
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.customer_scores(completed_lines(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    bought = purchases(spark, data_dir)
+    return baskets.recommend_products(bought, products(spark, data_dir), reports.churn_cutoff(bought))
+
+
 def customer_table(spark: SparkSession, data_dir: str, query: str = "", key: str = "total_spend",
                    direction: str = "desc") -> DataFrame:
     """Top customers with completed order counts and churn, searchable by name and sortable."""
@@ -320,6 +341,11 @@ def conform_region_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.conform_region_records(api_records(spark, data_dir))
 
 
+def dashboard_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.dashboard_feed_check(api_records(spark, data_dir), monthly_revenue(spark, data_dir),
+                                      category_performance(spark, data_dir), regional_analysis(spark, data_dir))
+
+
 def parse_loose_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.parse_loose_numbers(api_records(spark, data_dir))
 

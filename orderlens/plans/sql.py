@@ -95,7 +95,8 @@ orders_parsed AS (
          {_order_day(_tok('order_date'))} AS order_date,
          {_status('status')} AS status,
          ingested_at,
-         {_tok('source_file')} AS source_file
+         {_tok('source_file')} AS source_file,
+         {_tok('amount')} AS amount_text
   FROM order_records
   WHERE order_id IS NOT NULL OR customer_id IS NOT NULL
 )"""
@@ -523,3 +524,118 @@ SELECT product,
 FROM orders_clean o
 WHERE product IS NOT NULL AND product NOT IN (SELECT product_name FROM products WHERE product_name IS NOT NULL)
 GROUP BY product"""
+
+STATUS_CHANGES_SQL = "WITH " + ORDERS_CLEAN_CTE + f""",
+versions AS (
+  SELECT * FROM orders_clean WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id, ingested_at
+    ORDER BY customer_id ASC NULLS LAST, product ASC NULLS LAST, amount ASC NULLS LAST, order_date ASC NULLS LAST,
+             status ASC NULLS LAST, source_file ASC NULLS LAST) = 1
+),
+compared AS (
+  SELECT *, lag(status) OVER w AS from_status, row_number() OVER w = 1 AS is_first,
+         row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS starts
+  FROM versions WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)
+),
+runs AS (
+  SELECT *, max(CASE WHEN starts THEN ingested_at END) OVER (
+    PARTITION BY order_id ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS since
+  FROM compared
+)
+SELECT from_status, status AS to_status, count(*) AS num_changes,
+       avg((epoch_us(ingested_at) - epoch_us(since)) / 86400000000) AS avg_days, {_money('amount')} AS total_amount
+FROM runs WHERE starts AND NOT is_first GROUP BY from_status, status"""
+
+# ---------------------------------------------------------------------------------------------
+# Mended orders
+# ---------------------------------------------------------------------------------------------
+
+_TYPED = (f"CASE WHEN o.amount IS NULL AND regexp_full_match({_strip('o.amount_text')}, "
+          r"'(-?\$?|\$-)([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?') "
+          f"THEN TRY_CAST(regexp_replace({_strip('o.amount_text')}, '[$,]', '', 'g') AS DOUBLE) END")
+
+_ORDER_TEXTS_CTE = f""",
+order_texts AS (
+  SELECT o.* EXCLUDE (amount), COALESCE(o.amount, m.median_amount) AS amount, {_TYPED} AS typed,
+         o.amount IS NULL AND o.amount_text IS NOT NULL AS rejected, strftime(o.order_date, '%Y-%m') AS order_year_month
+  FROM orders_parsed o LEFT JOIN product_medians m ON o.product = m.product
+)"""
+
+MEND_AMOUNTS_SQL = "WITH " + ORDERS_CLEAN_CTE + _ORDER_TEXTS_CTE + f"""
+SELECT order_year_month, count(typed) AS mended, count(*) - count(typed) AS unreadable,
+       {_money('CASE WHEN typed IS NOT NULL THEN amount END')} AS filled_revenue, {_money('typed')} AS mended_revenue
+FROM order_texts WHERE status = 'completed' AND rejected GROUP BY order_year_month"""
+
+MENDED_REPORTS_SQL = ENRICHED_CTE + _ORDER_TEXTS_CTE + f""",
+mended AS (
+  SELECT status, COALESCE(typed, amount) AS amount,
+         CASE WHEN product IN (SELECT product_name FROM products WHERE product_name IS NOT NULL) THEN product
+              ELSE COALESCE((SELECT min(product_name) FROM products p
+                             WHERE lower({_strip('p.product_name')}) = lower({_strip('t.product')})), product) END AS product
+  FROM order_texts t
+  QUALIFY order_id IS NULL OR row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY ingested_at DESC, customer_id ASC NULLS LAST, t.product ASC NULLS LAST, t.amount ASC NULLS LAST,
+             order_date ASC NULLS LAST, status ASC NULLS LAST, source_file ASC NULLS LAST, amount_text ASC NULLS LAST) = 1
+),
+listed AS (SELECT * FROM products QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY product_id) = 1),
+both_sides AS (
+  SELECT category, amount AS before, NULL AS after FROM completed
+  UNION ALL
+  SELECT category, NULL, amount FROM mended LEFT JOIN listed ON product IS NOT DISTINCT FROM product_name
+  WHERE status = 'completed'
+)
+SELECT category, {_money('before')} AS reported_revenue, {_money('after')} AS mended_revenue
+FROM both_sides GROUP BY category"""
+
+# ---------------------------------------------------------------------------------------------
+# Customers as people, and the dashboard feed against the reports
+# ---------------------------------------------------------------------------------------------
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = "WITH RECURSIVE " + CUSTOMERS_NORMALIZED_CTE + f""",
+addresses AS (
+  SELECT DISTINCT customer_id, CASE WHEN is_valid_email THEN lower({_strip('email')}) END AS address
+  FROM customers_normalized WHERE customer_id IS NOT NULL
+),
+links AS (SELECT DISTINCT a.customer_id, b.customer_id AS other FROM addresses a JOIN addresses b USING (address)),
+reached AS (
+  SELECT customer_id, customer_id AS other FROM addresses
+  UNION
+  SELECT r.customer_id, l.other FROM reached r JOIN links l ON r.other = l.customer_id
+)
+SELECT customer_id, min(other) AS person_id, count(*) AS num_ids FROM reached GROUP BY customer_id"""
+
+CUSTOMER_SCORES_SQL = ENRICHED_CTE + f""",
+buyers AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(order_id) AS num_orders, {_money('amount')} AS total_spend
+  FROM completed WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY num_orders) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY round(total_spend, 4)) - 1) // count(*) OVER () AS INT) AS spend_score
+FROM buyers"""
+
+DASHBOARD_FEED_CHECK_SQL = _REGIONAL_CTE + f""",
+served AS (
+  SELECT 'revenue' AS report, record_id, strftime({_month_day('month')}, '%Y-%m') AS label, revenue
+  FROM ({CONFORM_REVENUE_RECORDS_SQL}) WHERE {_month_day('month')} IS NOT NULL
+  UNION ALL SELECT 'categories', record_id, category, revenue FROM ({CONFORM_CATEGORY_RECORDS_SQL})
+  UNION ALL SELECT 'regions', record_id, region, revenue FROM ({CONFORM_REGION_RECORDS_SQL})
+),
+latest_served AS (
+  SELECT s.report, producer, label, s.revenue AS served_revenue
+  FROM served s JOIN api_records USING (record_id)
+  QUALIFY row_number() OVER (PARTITION BY s.report, producer, label ORDER BY fetched_at DESC, record_id DESC) = 1
+),
+figures AS (
+  SELECT 'revenue' AS report, order_year_month AS label, {_money('amount')} AS report_revenue
+  FROM completed WHERE order_year_month IS NOT NULL GROUP BY order_year_month
+  UNION ALL SELECT 'categories', COALESCE(category, ''), {_money('amount')} FROM completed GROUP BY COALESCE(category, '')
+  UNION ALL SELECT 'regions', region, total_revenue FROM regional
+),
+expected AS (SELECT * FROM (SELECT DISTINCT report, producer FROM api_records) JOIN figures USING (report))
+SELECT report, producer, label, served_revenue, report_revenue,
+       COALESCE(abs(served_revenue - report_revenue) < 0.01, false) AS agrees
+FROM latest_served FULL JOIN expected USING (report, producer, label)"""

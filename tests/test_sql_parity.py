@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from orderlens.plans import jobs, runs, sql, upsert
+from orderlens.plans import jobs, mended, runs, sql, upsert
 from tests.compare import diff
 
 
@@ -72,6 +72,12 @@ CASES = [
     ("overcounted_revenue", jobs.overcounted_revenue, sql.OVERCOUNTED_REVENUE_SQL),
     ("cohort_retention", jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
     ("mend_product_names", jobs.mend_product_names, sql.MEND_PRODUCT_NAMES_SQL),
+    ("status_changes", jobs.status_changes, sql.STATUS_CHANGES_SQL),
+    ("mend_amounts", jobs.mend_amounts, sql.MEND_AMOUNTS_SQL),
+    ("mended_reports", mended.mended_reports, sql.MENDED_REPORTS_SQL),
+    ("merge_duplicate_customers", jobs.merge_duplicate_customers, sql.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    ("customer_scores", jobs.customer_scores, sql.CUSTOMER_SCORES_SQL),
+    ("dashboard_feed_check", jobs.dashboard_feed_check, sql.DASHBOARD_FEED_CHECK_SQL),
     ("upsert_customers", upsert.upsert_customers, sql.UPSERT_CUSTOMERS_SQL),
 ]
 
