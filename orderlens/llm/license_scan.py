@@ -4,37 +4,30 @@ Texts are cut into windows of eight words, every fourth word beginning one. A wi
 smallest hashes of its word pairs under different permutations. A notice's own windows begin at
 every word, so a notice standing in a document has a window with the same word pairs, or, if it is
 shorter than a window, one that holds all its pairs. With eight bands, a window that shares 57 % of
-its pairs with a notice of five words meets it in at least one band with a probability over 99.8 %.
+its pairs with a notice of five words meets it in at least one band with a probability over 99.8 %. Notices
+of 40 words or more have to be met in as many bands as one window has, since common word pairs alone
+would tie them to most texts.
 Notices met this way are then verified: 80 % of their five-word shingles must be in the document.
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from importlib.resources import files
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import save
 
 WINDOW, STRIDE, SHINGLE, BANDS = 8, 4, 5, 8
+#: From this many words on, a notice that is 80 % there leaves a whole window of the text unchanged.
+LONG = 40
 
-#: Licence identifiers and short notices by which works name them.
+#: Licence identifiers with short notices, standard headers and licence texts by which works name them.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    tuple(line.split("\t")) for line in
+    files("orderlens.llm").joinpath("license_notices.tsv").read_text("utf-8").splitlines()[1:]
 ]
 
 
@@ -74,26 +67,33 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document and licence found in it: the id, ``license`` and ``share``, the part of its notice found.
 
-    ``notices`` has ``license`` and ``notice``; notices under five words are never found. Null and empty
-    texts have no licence. Rows repeated under one id give one result, and a null id is kept as an id.
+    ``notices`` has ``license`` and ``notice``; notices under five words are never found. A document may
+    have several licences. One is left out if all that is found of it belongs to what is found of another
+    licence, as with versions whose headers differ in a number. Null and empty texts have no licence, long
+    ones are read whole, and an empty table gives none. Rows repeated under one id give one result, and a
+    null id is kept as an id. Other columns are ignored.
     """
     # Arrays that lambdas look into are columns of their own, computed once per row. No filter may stand
     # on what is made from them, explode's own included: pushed down, it would compute them per element.
     known = notices.select("license", "notice", _words(F.col("notice")).alias("words"))
     known = known.withColumns({"wanted": _ngrams(F.col("words"), SHINGLE), "pairs": _ngrams(F.col("words"), 2)})
-    known = known.select("license", "notice", F.array_distinct("wanted").alias("wanted"), _bands(F.col("pairs"), 1).alias("bands"))
+    needed = F.when(F.size("words") >= LONG, BANDS).otherwise(1).alias("needed")
+    known = known.select("license", "notice", needed, F.array_distinct("wanted").alias("wanted"), _bands(F.col("pairs"), 1).alias("bands"))
     known = save(known, "license-notices").where(F.size("wanted") > 0)  # its file size tells Spark whether to broadcast it
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     pairs = texts.select("id", _words(F.col("text")).alias("words")).select("id", _ngrams(F.col("words"), 2).alias("pairs"))
     bands = pairs.select("id", F.explode_outer(_bands(F.col("pairs"), STRIDE)).alias("band"))
-    met = bands.join(known.select("license", "notice", F.explode("bands").alias("band")).distinct(), "band")
-    met = save(met.select(F.col("id").alias("met_id"), "license", "notice").distinct(), "license-candidates")
+    met = bands.join(known.select("license", "notice", "needed", F.explode("bands").alias("band")).distinct(), "band")
+    met = met.groupBy(F.col("id").alias("met_id"), "license", "notice", "needed").count().where("count >= needed")
+    met = save(met.select("met_id", "license", "notice"), "license-candidates")
     met = met.join(known.select("license", "notice", "wanted"), ["license", "notice"])
     shingled = texts.join(met, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("words", _words(F.col("text")))
     shingled = shingled.withColumn("have", _ngrams(F.col("words"), SHINGLE))
-    share = F.size(F.array_intersect("wanted", "have")) / F.size("wanted")
-    found = shingled.select("id", "license", share.alias("share")).groupBy("id", "license").agg(F.max("share").alias("share"))
-    # Versions of one licence have nearly the same notice: of a family, only the best match counts.
-    family = Window.partitionBy("id", F.regexp_extract("license", "^[A-Za-z]+", 0))
-    found = found.withColumn("best", F.max("share").over(family)).where(F.col("share") >= least_share)
-    return found.where("share = best").select(F.col("id").alias(id_col), "license", "share")
+    shingled = shingled.withColumn("matched", F.array_intersect("wanted", "have"))
+    found = shingled.select("id", "license", "notice", "matched", (F.size("matched") / F.size("wanted")).alias("share"))
+    found = found.groupBy("id", "license", "notice").agg(F.max(F.struct("share", "matched")).alias("best"))
+    found = save(found.select("id", "license", "best.*").where(F.col("share") >= least_share), "licenses-found")
+    other = found.select(F.col("id").alias("_id"), F.col("license").alias("_license"), F.col("matched").alias("_matched"))
+    within = (F.size("matched") < F.size("_matched")) & (F.size(F.array_except("matched", "_matched")) == 0)
+    own = found.join(other, F.col("id").eqNullSafe(F.col("_id")) & (F.col("license") != F.col("_license")) & within, "left_anti")
+    return own.groupBy(F.col("id").alias(id_col), "license").agg(F.max("share").alias("share"))

@@ -157,6 +157,34 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert {(i, name) for i, name, _ in rows} <= found
 
 
+HEADERS = {
+    "GPL-2.0": """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """ * This library is free software: you can redistribute it and/or modify it under the terms of
+ * the GNU Lesser General Public License as published by the Free Software Foundation, either
+ * version 3 of the License, or (at your option) any later version.""",
+    "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "CC-BY-SA-4.0": "This page is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.""",
+}
+
+
+def test_standard_headers_alone_and_together(spark):
+    gpl3 = HEADERS["GPL-2.0"].replace("version 2", "version 3")
+    texts = [*HEADERS.values(), gpl3, HEADERS["GPL-2.0"] + " more words " + gpl3, HEADERS["ISC"] + "\n\n" + HEADERS["LGPL-3.0"], "free software for any purpose " * 40]
+    expected = [{name} for name in HEADERS] + [{"GPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, {"ISC", "LGPL-3.0"}, set()]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, license string")
+    found = license_scan.scan_licenses(docs, license_scan.default_notices(spark)).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == expected
+
+
 URLS = [
     None, "", "no scheme", "http://", "HTTP://WWW.Example.COM/en/a?b#c", "https://example.com/en/x", "https://example.com/en", "https://a.example.com/en/",
     "https://notexample.com/en/x", "https://shop.net/es/1", "https://shop.net/fr/1", "https://shop.net/de/1", "https://net/es/", "x://y://z/a",
