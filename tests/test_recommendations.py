@@ -41,7 +41,6 @@ def test_as_many_hits_as_the_best_sellers(spark, data_root, folder):
         assert len(set(names.values())) == len(names) and not earlier[customer] & set(names.values())
     hits = sum(len(later[c] & set(names.values())) for c, names in given.items())
     plain = sum(len(later[c] & set(names)) for c, names in expected.items())
-    print(folder, "hits", hits, "best sellers", plain)
     assert hits >= 0.9 * plain
 
 
@@ -56,7 +55,6 @@ def test_customers_get_the_products_of_their_own_group(spark, sizes, width):
     shares = found.groupBy((F.col("customer_id") >= 10_000).alias("second")).agg(
         F.avg((F.substring("product_name", 1, 1) == F.when(F.col("customer_id") >= 10_000, "b").otherwise("a")).cast("int")).alias("own"))
     own = {r["second"]: r["own"] for r in shares.collect()}
-    print(sizes, width, own)
     assert min(own.values()) >= 0.9
 
 
