@@ -1,10 +1,10 @@
 """Judge page addresses by rules, and those without a rule by path templates learned from the others.
 
 Paths are generalised into templates host by host: a segment that holds digits, or that takes very
-many values below one branch, becomes ``*``. Pages that a rule decides label their template.
-Branches of a host whose share of blocked pages doesn't differ beyond chance are merged, and a
-page without a rule is blocked when the smoothed share of its branch reaches a half. Smoothing adds
-a few pages that are mostly allowed, so a branch without labels is allowed.
+many values below one branch, becomes ``*``. Pages that a rule decides label their template. Branches that differ
+only in their last named segment are siblings. Those whose share of blocked pages doesn't differ from
+their siblings' beyond chance are merged with them, and a branch without labels takes the share of its
+labelled siblings. A page without a rule is blocked when the smoothed share of its branch is over a half.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.storage import save
 
+# The last segment of a template that is not general.
+LAST_NAMED = r"(?<![^/*])[^/*]++(?=[/*]*$)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,9 +60,11 @@ def judge_urls(
 ) -> DataFrame:
     """One row per input row: the id, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_share``.
 
-    Smoothing counts ``weight`` more pages, of which the share ``prior`` is blocked. A null address has
-    an empty host and path and is allowed. Null ids and repeated
-    rows are kept; other columns, such as the page's content, are not read.
+    Smoothing counts ``weight`` more pages, of which the share ``prior`` is blocked. For a branch without
+    labels each sibling counts as one page, however many it has: by default two blocked siblings leave
+    it allowed, three block it. A null address has an empty host and path and is allowed. Very long
+    addresses are judged as a whole. Null ids and repeated rows are kept; other columns, such as the
+    page's content, are not read. No rows give no rows.
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -75,17 +79,23 @@ def judge_urls(
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     paths = path_templates(paths.withColumn("segments", segments), levels, most_values)
 
-    branches = paths.groupBy("host", "template").agg(*counts)
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
     own = F.try_divide("blocked", "labelled")
-    whole = F.try_divide("host_blocked", "host_labelled")
+    branches = paths.groupBy("host", "template").agg(*counts).withColumns({"family": F.regexp_replace("template", LAST_NAMED, "*"), "own": own})
+    families = branches.groupBy("host", "family").agg(
+        F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"),
+        F.count("own").alias("siblings"), F.coalesce(F.sum("own"), F.lit(0.0)).alias("blocked_siblings"),
+    )
+    whole = F.try_divide("all_blocked", "all_labelled")
     spread = F.sqrt(F.try_divide(whole * (1 - whole), "labelled"))
-    alike = (F.col("labelled") > 0) & (F.abs(own - whole) <= 2 * spread)  # within two standard errors of its host
-    pooled = lambda own, of_host: F.when(alike, F.col(of_host)).otherwise(F.col(own))
-    share = (pooled("blocked", "host_blocked") + weight * prior) / (pooled("labelled", "host_labelled") + weight)
-    judged = branches.join(hosts, "host").select("host", "template", share.alias("blocked_share"))
+    alike = F.abs(F.col("own") - whole) <= 2 * spread  # within two standard errors
+    pooled = lambda own, merged, inherited: (
+        F.when(F.col("labelled") == 0, F.col(inherited)).when(alike, F.col(merged)).otherwise(F.col(own))
+    )
+    blocked, labelled = pooled("blocked", "all_blocked", "blocked_siblings"), pooled("labelled", "all_labelled", "siblings")
+    share = (blocked + weight * prior) / (labelled + weight)
+    judged = branches.join(families, ["host", "family"]).select("host", "template", share.alias("blocked_share"))
     judged = paths.select("host", "path", "template").join(judged, ["host", "template"]).select("host", "path", "blocked_share")
-    learned = F.when(F.col("blocked_share") >= 0.5, F.lit("block")).otherwise(F.lit("allow"))
+    learned = F.when(F.col("blocked_share") > 0.5, F.lit("block")).otherwise(F.lit("allow"))
     return rows.join(judged, ["host", "path"], "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("decided", learned).alias("verdict"), "blocked_share"
     )

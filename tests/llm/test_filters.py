@@ -226,6 +226,23 @@ def test_pages_like_blocked_ones_are_blocked(spark):
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got)
 
 
+@pytest.mark.parametrize(("blocked", "verdict"), [(0, "allow"), (2, "allow"), (3, "block")])
+def test_a_branch_without_rules_follows_its_siblings(spark, blocked, verdict):
+    sections = ["ads", "bets", "casino", "new"]
+    rows = [(i, f"https://a.org/shop/{sections[i % 4]}/{i}") for i in range(80)]
+    rows += [(100 + i, f"https://a.org/blog/{s}/{i}") for i in range(5) for s in ("art", "news")]
+    rules = [("block", f"a.org/shop/{s}/") for s in sections[:blocked]] + [("allow", "a.org/blog/art/")]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
+    assert {r.verdict for r in got if "/shop/new/" in r.path} == {verdict}
+    assert {r.verdict for r in got if "/blog/" in r.path} == {"allow"}
+
+
+def test_a_very_long_address(spark):
+    rows = [(1, "https://" + "h" * 100_000 + "/" + "a/" * 100_000), (2, "https://shop.net/es/" + "x" * 1_000_000)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).collect()
+    assert {r.page_id: (len(r.host), len(r.path), r.verdict) for r in got} == {1: (100_000, 200_001, "allow"), 2: (8, 1_000_004, "block")}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "https://a.org/x"), (1, "https://a.org/x"), (1, "https://a.org/x")]])
 def test_pages_without_rows_or_ids(spark, rows):
     assert url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).count() == len(rows)
