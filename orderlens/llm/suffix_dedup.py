@@ -7,16 +7,20 @@ leave it. In a shard, whole runs seen before are recognised at once; the others
 array, refined by doubling the sorted prefix as Larsson and Sadakane do, in which equal strings are
 neighbours with a common prefix of at least 50 bytes. A signature with more text than a shard holds
 spans several, and later ones look strings up in the earlier ones by binary search.
+
+The runs around a very frequent part would all meet in one shard. Their strings are sent one by one
+instead, by their own hash. Equal strings meet in groups of documents first, where all but the first
+document's are removed, so that only one string of each group goes on to the shards.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_slices
@@ -25,6 +29,8 @@ from orderlens.llm.storage import save
 LENGTH, PART = 50, 24
 FILTER_BITS = 27
 SHARD_BYTES = 8_000_000
+FREQUENT_RUNS = 200_000  # a signature with more runs is spread over shards string by string
+DOC_GROUPS = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,39 +117,47 @@ class Shard:
         self.fresh: list[tuple[bytes, int, list[tuple[int, int]]]] = []  # runs not seen before, in whole signatures
         self.size, self.signature = 0, None
         self.group: dict[bytes, tuple[int, list[tuple[int, int]]]] = {}
-        self.known: list[tuple[bytes, int]] = []  # sorted strings of this signature from earlier shards
+        self.group_size = 0
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without strings from earlier shards; they are kept in order, each with its first document."""
+        self.known, self.known_docs = np.zeros(0, f"S{LENGTH}"), np.zeros(0, np.int64)
 
     def add(self, signature: int, doc: int, key: int, start: int, text: bytes) -> None:
         if signature != self.signature:
             self.close_group()
-            self.signature, self.known = signature, []
-        elif self.size + sum(map(len, self.group)) > SHARD_BYTES and len(self.group) > 1000:
+            self.signature = signature
+            self.forget()
+        elif self.group_size > SHARD_BYTES and len(self.group) > 1000:
             self.spill()
         seen = self.group.get(text)
         if seen is None:
             self.group[text] = (doc, [(key, start)])
+            self.group_size += len(text)
         elif seen[0] == doc:
             seen[1].append((key, start))
         else:
             self.out.append((doc, key, start, start + len(text)))
 
     def close_group(self) -> None:
-        if len(self.group) > 1 or self.known:
+        if len(self.group) > 1 or len(self.known):
             self.fresh += [(text, doc, places) for text, (doc, places) in self.group.items()]
-            self.size += sum(map(len, self.group))
-        self.group = {}
-        if self.size > SHARD_BYTES or self.known:
+            self.size += self.group_size
+        self.group, self.group_size = {}, 0
+        if self.size > SHARD_BYTES or len(self.known):
             self.finish()
 
     def spill(self) -> None:
         """Settle a signature's runs so far and keep their strings in order for the runs to come."""
-        strings = {}
-        for text, (doc, _) in self.group.items():
-            for i in range(len(text) - LENGTH + 1):
-                strings.setdefault(text[i : i + LENGTH], doc)
-        before = self.known
+        docs = np.array([doc for doc, _ in self.group.values()], np.int64)
+        strings = [np.ndarray(len(text) - LENGTH + 1, f"S{LENGTH}", text, 0, (1,)) for text in self.group]
+        docs = np.concatenate([self.known_docs, np.repeat(docs, [len(s) for s in strings])])
+        strings = np.concatenate([self.known, *strings])
         self.close_group()
-        self.known = sorted([*before, *((s, d) for s, d in strings.items())])
+        # Runs arrive by document, so the first of equal strings has the smallest one.
+        self.known, first = np.unique(strings, return_index=True)
+        self.known_docs = docs[first]
 
     def finish(self) -> None:
         if not self.fresh:
@@ -151,10 +165,10 @@ class Shard:
         owners = np.array([doc for _, doc, _ in self.fresh], np.int64)
         for (text, doc, places), least in zip(self.fresh, earlier_owner([t for t, _, _ in self.fresh], owners)):
             removed = least < doc
-            if self.known:
-                for i in np.flatnonzero(~removed).tolist():
-                    at = bisect_left(self.known, (text[i : i + LENGTH], -1))
-                    removed[i] = at < len(self.known) and self.known[at][0] == text[i : i + LENGTH] and self.known[at][1] < doc
+            if len(self.known):
+                strings = np.ndarray(len(removed), f"S{LENGTH}", text, 0, (1,))
+                at = np.minimum(np.searchsorted(self.known, strings), len(self.known) - 1)
+                removed |= (self.known[at] == strings) & (self.known_docs[at] < doc)
             count = np.count_nonzero(removed)
             if not count:
                 continue
@@ -181,15 +195,44 @@ def _find_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield emit(shard.out)
 
 
-def _shared_filter(shared: DataFrame) -> np.ndarray:
-    """A table of bits, of one size for any corpus, with those of all shared signatures set."""
+def _signature_filters(ends: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of bits, of one size for any corpus: for shared signatures and for very frequent ones."""
     slot = F.col("signature").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = shared.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(signature & 63 AS int))").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    found = words.select(F.col("word").cast("int").alias("word"), "bits").toArrow()
-    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return table
+    bit = F.expr("shiftleft(1L, cast(signature & 63 AS int))")
+    frequent = F.when(F.col("runs") > FREQUENT_RUNS, bit).otherwise(F.lit(0).cast("bigint"))
+    words = ends.where("first < last").select(F.shiftright(slot, 6).cast("int").alias("word"), bit.alias("bit"), frequent.alias("frequent"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits"), F.bit_or("frequent").alias("frequent")).toArrow()
+    tables = np.zeros((2, 1 << FILTER_BITS - 6), np.int64)
+    for table, column in zip(tables, ("bits", "frequent")):
+        table[found.column("word").to_numpy()] = found.column(column).to_numpy()
+    return tables[0], tables[1]
+
+
+def _has(table: np.ndarray, signature: np.ndarray) -> np.ndarray:
+    slot = signature & (1 << FILTER_BITS) - 1
+    return table[slot >> 6] >> (slot & 63) & 1 > 0
+
+
+def _frequent_strings(searched: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Each string with a very frequent signature; ``run`` is null where a document of its group has it earlier."""
+
+    def cut(batch: pa.RecordBatch) -> list:
+        starts, strings = [], []
+        for text in batch.column(2).to_pylist():
+            signature = signatures(np.frombuffer(text, np.uint8))
+            starts.append(np.flatnonzero(_has(frequent.value, signature)))
+            strings.append(np.ndarray(len(signature), f"V{LENGTH}", text, 0, (1,))[starts[-1]])
+        row = np.repeat(np.arange(batch.num_rows), [len(s) for s in starts])
+        found = pa.py_buffer(np.concatenate(strings).tobytes())
+        found = pa.Array.from_buffers(pa.binary(LENGTH), len(row), [None, found]).cast(pa.binary())
+        return [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), np.concatenate(starts), found]
+
+    kinds = [("doc", "bigint"), ("key", "bigint"), ("start", "bigint"), ("run", "binary")]
+    strings = map_slices(searched.select("doc", "key", "text"), "text", cut, kinds)
+    group = F.pmod(F.xxhash64("doc"), F.lit(DOC_GROUPS))
+    first = F.min("doc").over(Window.partitionBy("run", group))
+    strings = strings.withColumn("first", first)
+    return save(strings.withColumn("run", F.when(F.col("doc") == F.col("first"), F.col("run"))).drop("first"), "frequent-strings")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -214,21 +257,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     searched = texts.join(listed, ["doc", "key"], "left_anti")
 
     def sign(batch: pa.RecordBatch) -> list:
-        found = [np.unique(runs(t)[0]) for t in batch.column(1).to_pylist()]
+        found, times = zip(*(np.unique(runs(t)[0], return_counts=True) for t in batch.column(1).to_pylist()))
         owner = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-        return [np.concatenate(found), owner]
+        return [np.concatenate(found), owner, np.concatenate(times)]
 
-    signed = map_slices(searched.select("doc", "text"), "text", sign, [("signature", "bigint"), ("doc", "bigint")])
-    ends = signed.groupBy("signature").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_shared_filter(ends.where("first < last").select("signature")))
+    signed = map_slices(searched.select("doc", "text"), "text", sign, [("signature", "bigint"), ("doc", "bigint"), ("runs", "bigint")])
+    ends = signed.groupBy("signature").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.sum("runs").alias("runs"))
+    context = docs.sparkSession.sparkContext
+    all_shared, all_frequent = _signature_filters(ends)
+    shared = context.broadcast(all_shared & ~all_frequent)
 
     def cut(batch: pa.RecordBatch) -> list | None:
         columns: list[list] = [[], [], [], [], []]
         for doc, key, text in zip(*(batch.column(c).to_pylist() for c in range(3))):
             signature, first, last = runs(text)
-            slot = signature & (1 << FILTER_BITS) - 1
-            keep = shared.value[slot >> 6] >> (slot & 63) & 1 > 0
+            keep = _has(shared.value, signature)
             first, last = first[keep].tolist(), last[keep].tolist()
             for column, values in zip(columns, (signature[keep].tolist(), [doc] * len(first), [key] * len(first), first)):
                 column += values
@@ -237,10 +280,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     schema = [("signature", "bigint"), ("doc", "bigint"), ("key", "bigint"), ("start", "bigint"), ("run", "binary")]
     pieces = map_slices(searched.select("doc", "key", "text"), "text", cut, schema)
+    settled = copies.select("doc", "key", F.lit(0).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("stop"))
+    if all_frequent.any():
+        strings = _frequent_strings(searched, context.broadcast(all_frequent))
+        ahead = strings.where("run IS NOT NULL").select(F.xxhash64("run").alias("signature"), "doc", "key", "start", "run")
+        pieces = pieces.unionByName(ahead)
+        settled = settled.unionByName(strings.where("run IS NULL").select("doc", "key", "start", (F.col("start") + LENGTH).alias("stop")))
     pieces = pieces.repartition("signature").sortWithinPartitions("signature", "doc")
     removed = save(pieces.mapInArrow(_find_removed, "doc bigint, key bigint, start bigint, stop bigint"), "removed-passages")
-    whole = copies.select("doc", "key", F.lit(0).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("stop"))
-    removed = removed.unionByName(whole).groupBy("doc", "key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    removed = removed.unionByName(settled).groupBy("doc", "key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
 
     def rest(batch: pa.RecordBatch) -> list:
         kept, removed_bytes, spans = [], [], []

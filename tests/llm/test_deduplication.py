@@ -78,6 +78,17 @@ def test_repeated_passages_equal_brute_force(spark, odd_folder, odd_rows):
     assert repeats(queries.document_repeats(spark, odd_folder)) == brute_repeats(odd_rows)
 
 
+def test_passages_around_very_frequent_parts(spark, odd_folder, odd_rows, tmp_path, monkeypatch):
+    """With a low limit many parts count as frequent; one phrase stands in all texts, in changing surroundings."""
+    monkeypatch.setattr(suffix_dedup, "FREQUENT_RUNS", 3)
+    monkeypatch.setattr(suffix_dedup, "DOC_GROUPS", 5)
+    assert repeats(queries.document_repeats(spark, odd_folder)) == brute_repeats(odd_rows)
+    rng = random.Random(4)
+    rows = [(i, f"{rng.choice('abc') * 20} the ferry leaves the old harbour at noon {rng.choice('xyz') * 30} {i}") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert repeats(queries.document_repeats(spark, str(tmp_path))) == brute_repeats(rows)
+
+
 def test_passages_that_span_several_shards(spark, tmp_path, monkeypatch):
     """Periodic texts give every string the same few signatures, so one signature fills many shards."""
     rng = random.Random(9)
