@@ -1,11 +1,19 @@
 """Products that are bought by the same customers."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.views import global_positions
 from orderlens.plans.warehouse import written_once
 
+SCORES_AT_ONCE = 1_000_000  # bounds the memory of a task that scores products
+
 
 def common_buyers(buyers: DataFrame, block: int = 200) -> DataFrame:
     """``a, b, common_buyers`` for every two items (``a < b``) that share a customer; ``buyers`` has distinct rows.
@@ -54,6 +62,56 @@ def bought_together(completed: DataFrame, products: DataFrame, k: int = 10, bloc
     )
 
 
+@dataclass
+class Companions:
+    """The products by falling number of buyers, and the most frequent companions of each.
+
+    ``others`` and ``common`` have a row per product: its companions' places from 0 and the buyers that they share.
+    Rows with fewer companions are filled with a place after the last product and no buyers.
+    """
+
+    size: np.ndarray
+    others: np.ndarray
+    common: np.ndarray
+    customers: int
+    prior: float
+
+    @classmethod
+    def of(cls, size: np.ndarray, near: pa.Table, customers: int, prior: float) -> "Companions":
+        """From the buyers of each product and ``near``, a table of ``place, other, common_buyers``."""
+        place, other, common = (near[c].to_numpy() for c in ("place", "other", "common_buyers"))
+        order = np.lexsort((other, place))
+        place, other, common = place[order], other[order], common[order]
+        at = np.arange(len(place)) - np.searchsorted(place, place)
+        shape = len(size), int(at.max(initial=-1)) + 1
+        others, shared = np.full(shape, len(size), np.int32), np.zeros(shape, np.int32)
+        others[place, at], shared[place, at] = other, common
+        return cls(size, others, shared, customers, prior)
+
+    def best(self, owner: np.ndarray, owned: np.ndarray, rows: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Customer, position and place of the ``k`` best products that each of ``rows`` customers lacks.
+
+        Customer ``owner[i]`` has the product at place ``owned[i]``.
+        """
+        width = len(self.size) + 1
+        drawn = self.size[owned] + self.prior
+        score = np.zeros(rows * width)
+        step = max(1, SCORES_AT_ONCE // max(1, self.others.shape[1]))
+        for i in range(0, len(owned), step):
+            some = slice(i, i + step)
+            cells = owner[some, None] * width + self.others[owned[some]]
+            score += np.bincount(cells.ravel(), (self.common[owned[some]] / drawn[some, None]).ravel(), len(score))
+        score = score.reshape(rows, width)[:, :-1]
+        score += np.bincount(owner, self.prior / drawn, rows)[:, None] * (self.size / self.customers)
+        score[owner, owned] = -1
+        least = np.partition(score, -k, axis=1)[:, -k, None] if k < width - 1 else 0
+        row, place = np.nonzero((score >= least) & (score >= 0))
+        order = np.lexsort((place, -score[row, place], row))
+        row, place = row[order], place[order]
+        position = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        return row[position <= k], position[position <= k], place[position <= k]
+
+
 def recommend_products(completed: DataFrame, products: DataFrame, before, k: int = 10, companions: int = 200,
                        prior: float = 5.0) -> DataFrame:
     """For every customer with orders before the day ``before``, the ``k`` likeliest products not bought yet.
@@ -62,33 +120,43 @@ def recommend_products(completed: DataFrame, products: DataFrame, before, k: int
     who bought it too. Each share is drawn towards the product's share among all customers, as if
     ``prior`` more buyers behaved like the average. Every product passes on its ``companions`` most
     frequent companions; beyond them only the average counts, so the most bought products that the
-    customer lacks fill the list. A customer with n products can lack ``k`` of the first n + k at the
-    latest, so no more of them are looked at.
+    customer lacks fill the list.
+
+    Every task gets the companions of all products, at most ``companions`` for each, and scores its customers a
+    few at a time. So what is shuffled and stored are purchases and results, never the scores of all products.
     """
     bought = completed.where(F.col("customer_id").isNotNull() & (F.col("order_date") < before))
     bought = bought.select("customer_id", F.col("product").alias("product_name")).distinct()
     names = written_once(listed_items(products), "listed-products")
     buyers = written_once(bought.join(names, "product_name").select("customer_id", "item"), "buyers")
-    customers = F.lit(float(buyers.select("customer_id").distinct().count() or 1))
+    customers = buyers.select("customer_id").distinct().count()
 
-    sizes = buyers.groupBy("item").agg(F.count("*").alias("size")).withColumn("share", F.col("size") / customers)
-    sizes = global_positions(sizes, [(F.col("size"), False), (F.col("item"), True)]).withColumnRenamed("position", "place")
+    sizes = buyers.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = global_positions(sizes, [(F.col("size"), False), (F.col("item"), True)])
+    places = sizes.select("item", (F.col("position") - 1).cast("int").alias("place"))
     pairs = common_buyers(buyers)
     both_ways = pairs.select("common_buyers", F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other")),
                                                                 F.struct(F.col("b").alias("item"), F.col("a").alias("other")))).alias("p"))
     closest = Window.partitionBy("item").orderBy(F.desc("common_buyers"), "other")
     near = both_ways.select("p.*", "common_buyers").withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= companions)
-    near = near.join(sizes, "item").select("item", "other", (F.col("common_buyers") / (F.col("size") + prior)).alias("score"))
-
-    found = buyers.join(near, "item").groupBy("customer_id", F.col("other").alias("item")).agg(F.sum("score").alias("score"))
-    average = buyers.join(sizes, "item").groupBy("customer_id").agg(
-        F.count("*").alias("owned"), F.sum(prior / (F.col("size") + prior)).alias("weight")
-    )
-    popular = average.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("place"))
-    popular = popular.join(sizes, "place").select("customer_id", "item", F.lit(0.0).alias("score"))
-    candidates = found.unionByName(popular).groupBy("customer_id", "item").agg(F.sum("score").alias("score"))
-    lacking = candidates.join(buyers, ["customer_id", "item"], "left_anti").join(average, "customer_id").join(sizes, "item")
-    scored = lacking.withColumn("score", F.col("score") + F.col("weight") * F.col("share"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
-    top = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-    return top.join(names, "item").select("customer_id", "position", "product_name")
+    near = near.join(places, "item").join(places.select(F.col("item").alias("_item"), F.col("place").alias("_other")), F.col("other") == F.col("_item"))
+    near = near.select("place", F.col("_other").alias("other"), F.col("common_buyers").cast("int").alias("common_buyers"))
+    size = np.sort(sizes.select("size").toArrow()["size"].to_numpy())[::-1]
+    shared = completed.sparkSession.sparkContext.broadcast(Companions.of(size, near.toArrow(), customers, prior))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column(1)).to_numpy()
+            owned, ends = batch.column(1).flatten().to_numpy(), np.append(0, np.cumsum(lengths))
+            work = np.cumsum(len(model.size) + lengths * model.others.shape[1]) // SCORES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(work)) + 1), len(lengths)]
+            for start, end in zip(cuts, cuts[1:]):
+                owner = np.repeat(np.arange(end - start), lengths[start:end])
+                row, position, place = model.best(owner, owned[ends[start] : ends[end]], end - start, k)
+                columns = [batch.column(0).take(pa.array(row + start)), pa.array(position, pa.int32()), pa.array(place, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["customer_id", "position", "place"])
+
+    owned = buyers.join(places, "item").groupBy("customer_id").agg(F.sort_array(F.collect_list("place")).alias("owned"))
+    top = owned.mapInArrow(run, f"customer_id {buyers.schema['customer_id'].dataType.simpleString()}, position int, place int")
+    return top.join(places, "place").join(names, "item").select("customer_id", "position", "product_name")

@@ -5,9 +5,12 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import baskets
 from orderlens.operators.baskets import recommend_products
 from orderlens.plans import jobs
 
@@ -66,3 +69,33 @@ def test_only_earlier_orders_count_and_lists_run_short(spark):
     found = {tuple(r) for r in recommend_products(orders, products, F.lit(later)).collect()}
     assert found == {(1, 1, "y"), (2, 1, "x")}
     assert recommend_products(orders.limit(0), products, F.lit(later)).collect() == []
+
+
+def shuffled_bytes(spark):
+    """What the shuffles of the session have written so far."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return sum(os.path.getsize(os.path.join(at, f)) for d in folders for at, _, files in os.walk(d) for f in files if f.startswith("shuffle"))
+
+
+def test_scores_take_no_disk(spark):
+    """Every made-up customer has ten products with 200 companions each: two million scores for 100,000 purchases."""
+    rows = spark.range(100_000).selectExpr("id div 10 customer_id", "concat('p', pmod(hash(id), 300)) product", f"date'{DAY}' order_date")
+    products = spark.range(300).selectExpr("id product_id", "concat('p', id) product_name")
+    before = shuffled_bytes(spark)
+    assert recommend_products(rows, products, F.lit(DAY + datetime.timedelta(days=1))).count() == 100_000
+    assert shuffled_bytes(spark) - before < 10_000_000
+
+
+@pytest.mark.parametrize("at_once", [1, 40, 1_000_000])
+def test_scores_are_the_same_however_many_are_held_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(baskets, "SCORES_AT_ONCE", at_once)
+    size, prior, customers = np.array([9, 7, 7, 4, 1]), 5.0, 12
+    common = {(0, 1): 6, (1, 0): 6, (0, 3): 4, (3, 0): 4, (2, 4): 1}
+    near = pa.table([[a for a, _ in common], [b for _, b in common], list(common.values())], names=["place", "other", "common_buyers"])
+    owned = [[0], [1, 2], [0, 1, 2, 3], [0, 1, 2, 3, 4], [4]]
+    score = lambda mine, p: sum((common.get((o, p), 0) + prior * size[p] / customers) / (size[o] + prior) for o in mine)
+    expected = [(c, i, p) for c, mine in enumerate(owned)
+                for i, p in enumerate(sorted(set(range(5)) - set(mine), key=lambda p: (-round(score(mine, p), 9), p))[:2], 1)]
+    model = baskets.Companions.of(size, near, customers, prior)
+    found = model.best(np.repeat(np.arange(5), [len(o) for o in owned]), np.concatenate(owned), 5, 2)
+    assert list(zip(*(column.tolist() for column in found))) == expected
