@@ -125,18 +125,23 @@ def scan_csv_checked(spark: SparkSession, path: str, schema: StructType | None =
 # Stands for a quoted empty field while reading, so '' and null stay apart after a round trip.
 _EMPTY_MARK = "\u0001empty\u0001"
 
+# Files with line breaks inside quotes can't be split between tasks, so written files are kept small.
+ROWS_PER_FILE = 200_000
+
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder at a new ``path`` (fails if it exists).
 
     Null is written as an empty field and the empty string as ``""``; outer spaces, quotes,
-    commas and non-ASCII text are kept.
+    commas and non-ASCII text are kept. No file has more than ``ROWS_PER_FILE`` rows, so a large table
+    is read back by many tasks.
     """
     (
         df.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

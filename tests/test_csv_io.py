@@ -50,3 +50,13 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     csv_io.write_csv(df.where("id < 3"), target)
     back = csv_io.read_csv(spark, target, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.where("id < 3").collect()))
+
+
+def test_a_large_table_is_written_to_many_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 100)
+    df = spark.range(1000).selectExpr("id", "concat('line\\n', id) text").coalesce(1)
+    target = os.path.join(scratch, "rows")
+    csv_io.write_csv_folder(df, target)
+    back = csv_io.scan_csv_checked(spark, target, df.schema, multi_line=True)
+    assert len(back.inputFiles()) == 10
+    assert sorted(map(tuple, back.collect())) == [(i, f"line\n{i}") for i in range(1000)]
