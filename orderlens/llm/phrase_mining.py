@@ -8,7 +8,8 @@ it; it joins the proposals, and a further pass counts the phrases that this adds
 frequent phrase is missing any more, every frequent phrase has been counted.
 
 Proposals are kept as bits at hashed places. Two phrases may share a place, which makes a pass count more
-than it needs to, never less. Counts belong to the phrases themselves, not to hashes.
+than it needs to, never less. Counts belong to the phrases themselves, not to hashes. Each pass adds a table of
+bits for what the one before it missed; the earlier tables are already with the workers and stay there.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import slices
 from orderlens.llm.storage import save
 
 LONGEST = 3
@@ -47,16 +50,18 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 class Proposals:
-    """A set of words and word pairs as bits at hashed places; without bits it holds everything."""
+    """A set of words and word pairs as bits at hashed places, in one or more tables; without tables it holds everything."""
 
-    def __init__(self, bits: np.ndarray | None):
-        self.bits = bits
+    def __init__(self, tables: list[Broadcast]):
+        self.tables = tables
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        if self.bits is None:
-            return np.ones(len(hashes), bool)
-        places = hashes & np.uint64(8 * len(self.bits) - 1)
-        return (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        found = np.full(len(hashes), not self.tables)
+        for table in self.tables:
+            bits = table.value
+            places = hashes & np.uint64(8 * len(bits) - 1)
+            found |= (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return found
 
 
 def _distinct(columns: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +92,8 @@ def count_phrases(data: bytes, lang: int, now: Proposals, before: Proposals | No
     Due are those whose parts are all in ``now``, except where they were all in ``before`` already. The first
     pass, without ``before``, also counts every word, and under the empty phrase all words together.
     """
-    words = pa.array(data.replace(b"\n", b" " + _BREAK + b" ").split(), pa.binary()).dictionary_encode()
+    words = pc.split_pattern(pa.array([data.replace(b"\n", b" " + _BREAK + b" ")], pa.binary()), " ").flatten()
+    words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
     names, at = words.dictionary, words.indices.to_numpy().astype(np.int64)
     if not len(at):
         return
@@ -115,15 +121,15 @@ def count_phrases(data: bytes, lang: int, now: Proposals, before: Proposals | No
 
 def _pass(texts: DataFrame, least: int, now: Proposals, before: Proposals | None, longest: int = LONGEST) -> DataFrame:
     """``lang, phrase, n, proposed`` of the phrases due in this pass that occur ``least`` times, and of the empty one."""
-    shared = texts.sparkSession.sparkContext.broadcast((now, before))  # at most twice MOST_PLACES bits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
             for lang in dict.fromkeys(langs):
                 code = int(_hashes([lang.encode()])[0])
-                for data in _chunks(batch.column(1).filter(pa.array(langs == lang)).to_pylist()):
-                    for phrases, counts, proposed in count_phrases(data, code, *shared.value, longest):
+                pieces = slices(batch.filter(pa.array(langs == lang)), "text", CHUNK_BYTES)
+                for data in (data for piece in pieces for data in _chunks(piece.column(1).to_pylist())):
+                    for phrases, counts, proposed in count_phrases(data, code, now, before, longest):
                         if len(phrases):
                             columns = [pa.array([lang]).take(pa.array(np.zeros(len(phrases), int))), phrases, pa.array(counts), pa.array(proposed)]
                             yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "proposed"])
@@ -133,8 +139,10 @@ def _pass(texts: DataFrame, least: int, now: Proposals, before: Proposals | None
     return counted.where((F.col("n") >= least) | (F.col("phrase") == F.lit(b"")))
 
 
-def _bits(phrases: DataFrame, places: int) -> np.ndarray:
-    """The bits of ``phrases`` (``lang``, ``phrase``) at hashed places."""
+def _table(phrases: DataFrame) -> Broadcast:
+    """The bits of ``phrases`` (``lang``, ``phrase``) at hashed places, at most ``MOST_PLACES``."""
+    places = 1 << max(64 * phrases.count(), 1).bit_length()
+    places = min(max(places, LEAST_PLACES), MOST_PLACES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +159,7 @@ def _bits(phrases: DataFrame, places: int) -> np.ndarray:
     bits = np.zeros(places // 8, np.uint8)
     for part, some in maps.collect():
         bits[part * BITMAP_BITS // 8 : (part + 1) * BITMAP_BITS // 8] = np.frombuffer(some, np.uint8)
-    return bits
+    return phrases.sparkSession.sparkContext.broadcast(bits)
 
 
 def frequent_phrases(texts: DataFrame, least: int, share: float = 0.125) -> DataFrame:
@@ -161,18 +169,16 @@ def frequent_phrases(texts: DataFrame, least: int, share: float = 0.125) -> Data
     ``share`` of the documents is drawn for the proposals; it decides how much the passes cost, not what
     they find.
     """
-    sample = _pass(texts.sample(share, seed=1), max(2, int(least * share)), Proposals(None), None, longest=2)
+    sample = _pass(texts.sample(share, seed=1), max(2, int(least * share)), Proposals([]), None, longest=2)
     sample = save(sample.where(F.col("phrase") != F.lit(b"")), "sampled-phrases")
-    places = 1 << max(64 * sample.count(), 1).bit_length()
-    places = min(max(places, LEAST_PLACES), MOST_PLACES)
-    now, before, counted = Proposals(_bits(sample, places)), None, None
+    now, before, counted = Proposals([_table(sample)]), None, None
     while True:
         found = save(_pass(texts, least, now, before), "counted-phrases")
         counted = found if counted is None else counted.unionByName(found)
         missed = found.where(~F.col("proposed"))
         if missed.isEmpty():
             return counted.select("lang", "phrase", "n")
-        now, before = Proposals(now.bits | _bits(missed, places)), now
+        now, before = Proposals([*now.tables, _table(missed)]), now
 
 
 def mine_phrases(

@@ -1,10 +1,12 @@
 """Phrase mining against counting every phrase with plain Python; all texts are made up."""
 
+import pickle
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from orderlens.llm import phrase_mining
 
@@ -63,6 +65,14 @@ def test_phrases_that_the_sample_missed_are_found_in_further_passes(spark, texts
     assert count(0.0) == count(1.0) == count(0.3)
 
 
+def test_a_further_pass_sends_workers_only_what_it_adds(spark, texts, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or broadcast(self, value))
+    docs = spark.createDataFrame(texts, "lang string, text string").selectExpr("coalesce(lang, 'und') lang", "cast(coalesce(text, '') as binary) text")
+    phrase_mining.frequent_phrases(docs, 10, 0.0).collect()
+    assert len(sent) >= 3 and max(sent) < phrase_mining.LEAST_PLACES // 8 + 1000
+
+
 def test_a_piece_with_more_words_than_fit_into_one_number():
     columns = [np.array([5, 1 << 40, 5]), np.array([7, 3, 7]), np.array([1, 1, 1])]
     found, counts = phrase_mining._distinct(columns, 41)
