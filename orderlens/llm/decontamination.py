@@ -118,10 +118,12 @@ def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> list:
         found = [every(t) for t in batch.column(1).to_pylist()]
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        return [batch.column(0).take(pa.array(rows)), np.concatenate(found)]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))]
 
-    return map_slices(texts, "text", run, [("id", texts.schema["id"].dataType.simpleString()), ("hash", "bigint")])
+    # An id may be much longer than a hash, so it leaves the worker once for all windows of its text.
+    found = map_slices(texts, "text", run, [("id", texts.schema["id"].dataType.simpleString()), ("hashes", "array<bigint>")])
+    return found.select("id", F.explode("hashes").alias("hash"))
 
 
 @functools.lru_cache(maxsize=1000)

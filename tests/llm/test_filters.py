@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import decontamination, license_scan, personal_data, queries, toxicity, url_filter
@@ -246,3 +247,13 @@ def test_a_very_long_address(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "https://a.org/x"), (1, "https://a.org/x"), (1, "https://a.org/x")]])
 def test_pages_without_rows_or_ids(spark, rows):
     assert url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).count() == len(rows)
+
+
+def test_a_long_id_leaves_the_worker_once_for_all_windows(spark, monkeypatch):
+    made, real = [], decontamination.map_slices
+    monkeypatch.setattr(decontamination, "map_slices", lambda df, column, fn, schema: made.append(fn) or real(df, column, fn, schema))
+    row = ("x" * 10_000, " ".join(f"word{i}" for i in range(300)).encode())
+    found = decontamination._text_windows(spark.createDataFrame([row], "id string, text binary"), [5])
+    sent = made[0](pa.RecordBatch.from_arrays([pa.array([row[0]]), pa.array([row[1]])], names=["id", "text"]))
+    assert sum(column.nbytes for column in sent) < 20_000
+    assert found.count() == 296
