@@ -27,6 +27,7 @@ from orderlens.llm.storage import save
 from orderlens.operators.components import connected_components
 
 SLOTS, CHUNK = 1 << 20, 1 << 10
+BITMAP_BITS = 32_768  # what Spark's bitmap aggregate holds
 _HASH = (1 << 56) - 1
 _words = Cache(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True))
 
@@ -309,6 +310,18 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "a bigint, b bigint")
 
 
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose number ``row`` is in ``wanted``.
+
+    Tasks get the wanted numbers as one bit per row, so the rows with their long lists of keys stay where they are.
+    """
+    part, place = F.expr(f"row div {BITMAP_BITS}"), F.col("row") % BITMAP_BITS
+    bits = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", part).join(F.broadcast(bits), "part")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def link_similar(
     docs: DataFrame, percent: int = 90, size: int = 3, id_col: str = "doc_id", text_col: str = "text",
     block_tokens: int = 2_000_000, broadcast_rows: int = 1_000_000,
@@ -335,7 +348,7 @@ def link_similar(
     classes = save(
         rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("least_id")), "ngram-classes"
     )
-    nodes = rows.join(classes.select(F.col("node").alias("row")), "row")
+    nodes = _only(rows, classes.select(F.col("node").alias("row")))
 
     # One shuffle by key both counts a key's rows and keeps them.
     tokens = nodes.select("row", F.explode("keys").alias("token"))

@@ -166,3 +166,23 @@ def test_unrelated_long_texts_with_a_common_passage_share_no_key():
         keys = set(ngram_join.shared_keys(tokens, 80))
         assert len(seen & keys) <= 10
         seen |= keys
+
+
+def test_sets_are_told_from_copies_without_a_shuffle_of_their_keys(spark, odd_folder, monkeypatch):
+    plans, save, threshold = {}, ngram_join.save, "spark.sql.autoBroadcastJoinThreshold"
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(ngram_join, "save", lambda df, name: plans.update({name: plan(df)}) or save(df, name))
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to be sent to every task
+    try:
+        ngram_join.link_similar(spark.read.parquet(f"{odd_folder}/documents.parquet"))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(token" in plans["shared-keys"] and "hashpartitioning(row" not in plans["shared-keys"]
+
+
+def test_rows_are_chosen_by_their_numbers(spark):
+    rows = spark.range(0, 70_000, 1, 3).selectExpr("id", "monotonically_increasing_id() row").localCheckpoint()
+    wanted = lambda df: df.where("id % 7 = 3 or id in (0, 69999)")
+    found = ngram_join._only(rows, wanted(rows).select("row"))
+    assert sorted(found.collect()) == sorted(wanted(rows).collect()) and found.columns == rows.columns
