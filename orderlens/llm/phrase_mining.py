@@ -14,6 +14,7 @@ bits for what the one before it missed; the earlier tables are already with the
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ from orderlens.llm.storage import save
 
 LONGEST = 3
 CHUNK_BYTES = 4_000_000
+WAITING_BYTES = 4 * CHUNK_BYTES
+LONG_TEXT = 500  # bytes; Spark sends texts by the number of rows, so longer ones go in several rows
+BATCH_ROWS = 1 << 16  # most rows that a worker returns at once; Spark holds a batch outside its heap
 BITMAP_BITS = 32_768  # what Spark's bitmap aggregate holds
 LEAST_PLACES, MOST_PLACES = 1 << 20, 1 << 29
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -119,22 +123,45 @@ def count_phrases(data: bytes, lang: int, now: Proposals, before: Proposals | No
         yield phrases, counts, proposed
 
 
+def _in_parts(texts: DataFrame) -> DataFrame:
+    """``texts`` with long ones in several rows, cut where a piece ends, so that a batch of rows is small."""
+    text = F.col("text").cast("string")
+    cut = (F.octet_length("text") > LONG_TEXT) & F.is_valid_utf8(text)
+    parts = F.when(cut, F.split(text, "[.!?\n]")).otherwise(F.array(text))
+    return texts.select("lang", F.explode(parts).alias("text")).withColumn("text", F.col("text").cast("binary"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The texts of one language after the other, always of the one with most text waiting."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    sizes: Counter[str] = Counter()
+    for batch in batches:
+        langs = batch.column(0).dictionary_encode()
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            for piece in slices(batch.filter(pc.equal(langs.indices, code)), "text", CHUNK_BYTES):
+                together = pa.ListArray.from_arrays(pa.array([0, piece.num_rows], pa.int32()), piece.column(1))
+                waiting[lang].append(pc.binary_join(together, b"\n")[0].as_py())
+                sizes[lang] += len(waiting[lang][-1])
+                while sizes.total() > WAITING_BYTES:
+                    most = max(sizes, key=sizes.get)
+                    del sizes[most]
+                    yield most, waiting.pop(most)
+    yield from waiting.items()
+
+
 def _pass(texts: DataFrame, least: int, now: Proposals, before: Proposals | None, longest: int = LONGEST) -> DataFrame:
     """``lang, phrase, n, proposed`` of the phrases due in this pass that occur ``least`` times, and of the empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            for lang in dict.fromkeys(langs):
-                code = int(_hashes([lang.encode()])[0])
-                pieces = slices(batch.filter(pa.array(langs == lang)), "text", CHUNK_BYTES)
-                for data in (data for piece in pieces for data in _chunks(piece.column(1).to_pylist())):
-                    for phrases, counts, proposed in count_phrases(data, code, now, before, longest):
-                        if len(phrases):
-                            columns = [pa.array([lang]).take(pa.array(np.zeros(len(phrases), int))), phrases, pa.array(counts), pa.array(proposed)]
-                            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "proposed"])
-
-    counted = texts.mapInArrow(run, "lang string, phrase binary, n bigint, proposed boolean")
+        for lang, some in _gathered(batches):
+            code = int(_hashes([lang.encode()])[0])
+            for data in _chunks(some):
+                for phrases, counts, proposed in count_phrases(data, code, now, before, longest):
+                    if len(phrases):
+                        columns = [pa.repeat(lang, len(phrases)), phrases, pa.array(counts), pa.array(proposed)]
+                        yield from pa.table(columns, names=["lang", "phrase", "n", "proposed"]).to_batches(BATCH_ROWS)
+
+    counted = _in_parts(texts).mapInArrow(run, "lang string, phrase binary, n bigint, proposed boolean")
     counted = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.any_value("proposed").alias("proposed"))
     return counted.where((F.col("n") >= least) | (F.col("phrase") == F.lit(b"")))
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
@@ -89,5 +90,28 @@ def test_a_long_text_is_cut_between_pieces(spark, monkeypatch):
     assert rows_of(phrase_mining.mine_phrases(docs)) == brute_force([("en", text)], 10)
 
 
+def test_workers_get_long_texts_in_short_rows(spark, monkeypatch):
+    """Spark fills batches by the number of rows, so long rows would take much memory at once."""
+    docs = spark.createDataFrame([("en", "one two three. four, five\n" * 3000), ("en", "six seven")], "lang string, text string")
+    sent, frame = [], type(docs)
+    map_in_arrow = frame.mapInArrow
+
+    def watched(self, *args, **kwargs):
+        if "text" in self.columns:
+            sent.append(self.selectExpr("max(octet_length(text))").first()[0])
+        return map_in_arrow(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    assert rows_of(phrase_mining.mine_phrases(docs)) == brute_force([tuple(row) for row in docs.collect()], 10)
+    assert max(n for n in sent if n) <= 1000
+
+
+def test_text_waits_by_language_up_to_a_limit(monkeypatch):
+    monkeypatch.setattr(phrase_mining, "WAITING_BYTES", 20)
+    rows = [("en", b"one two"), ("fr", b"un"), ("en", b"three four"), ("fr", b"deux"), ("en", b"five")]
+    batches = [pa.RecordBatch.from_pydict({"lang": [r[0] for r in some], "text": [r[1] for r in some]}) for some in (rows[:2], rows[2:4], rows[4:])]
+    assert list(phrase_mining._gathered(iter(batches))) == [("en", [b"one two", b"three four"]), ("fr", [b"un", b"deux"]), ("en", [b"five"])]
+
+
 def test_no_documents(spark):
     assert phrase_mining.mine_phrases(spark.createDataFrame([], "lang string, text string")).collect() == []
